@@ -166,3 +166,12 @@ def attach_post_text(top: DataFrame, lines: DataFrame, feeds: DataFrame,
     texts = keep_first(with_feed_rank(matching, feeds), "tweet_id", merge_order()) \
         .select("tweet_id", "tweet")
     return top.join(texts, "tweet_id", "left")
+
+
+def word_counts_by_feed(lines: DataFrame, feeds: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Post-text word occurrences per export, each distinct line counted once."""
+    tokens = tokenize_lines(lines, stop_words).select("feed_id", F.explode("tweet_tokens").alias("word"))
+    per_feed = tokens.groupBy("feed_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    tags = broadcast_if_small(feeds.select("feed_id", "hashtag"))
+    out = per_feed.join(tags, "feed_id").groupBy("hashtag", "word").agg(F.sum("n").alias("n"))
+    return out.orderBy("hashtag", "word")

@@ -1,0 +1,58 @@
+"""Stored tables that change by whole committed versions.
+
+A table folder holds ``v=<n>`` sub-folders.  A new version is written to a
+staging folder and then renamed into place, a single atomic step on HDFS-like
+file systems, so a failed run leaves the last committed version as it was and
+readers never see half a write.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def commit_rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Atomically move a finished staging folder to its final name."""
+    jvm = spark.sparkContext._jvm
+    fs, s = _fs(spark, src)
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise RuntimeError(f"could not commit {src} to {dst}")
+
+
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
+    return sorted(int(n[2:]) for n in list_dir(spark, table_dir)
+                  if n.startswith("v=") and n[2:].isdigit())
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The latest committed version, or None for a table with no version yet."""
+    v = versions(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/v={v[-1]}") if v else None
+
+
+def write_version(spark: SparkSession, df: DataFrame, table_dir: str) -> int:
+    """Write ``df`` as the next version of the table and commit it."""
+    v = versions(spark, table_dir)
+    nxt = (v[-1] + 1) if v else 1
+    staging = f"{table_dir}/_staging/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    commit_rename(spark, staging, f"{table_dir}/v={nxt}")
+    return nxt
