@@ -12,7 +12,7 @@ CSV settings that matter for fidelity:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import to_post_id
@@ -21,6 +21,11 @@ from postlens.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, _TYPES
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Readers treat only an unquoted empty field as null; a quoted empty field
+# ("") stays the empty string, as the writers print it.  The sentinel is a
+# character that never occurs in a field.
+_READ_NULL = "\u0000"
+
 _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -57,7 +62,8 @@ def read_raw_posts(spark: SparkSession, paths: str | list[str],
     (``line_no``, 2 for the first data line), because multi-line files are
     read whole by one task in file order.
     """
-    df = (spark.read.options(header=True, multiLine=True, escape='"', mode="PERMISSIVE")
+    df = (spark.read.options(header=True, multiLine=True, escape='"', mode="PERMISSIVE",
+                              nullValue=_READ_NULL)
           .option("enforceSchema", False).csv(paths))
     for old, new in (rename or {}).items():
         df = df.withColumnRenamed(old, new)
@@ -66,11 +72,12 @@ def read_raw_posts(spark: SparkSession, paths: str | list[str],
         df = df.withColumn(c, F.lit(None).cast("string"))
     df = df.select(*EXPORT_COLUMNS, F.col("_metadata.file_path").alias("file_path"),
                    F.monotonically_increasing_id().alias("_pos"))
-    df = df.where(F.col("tweet_id").isNull() | (F.col("tweet_id") != F.lit("tweet_id")))
-    from pyspark.sql import Window
+    # Number records per file before dropping repeated headers, so every
+    # record keeps its position in the file (the header is line 1).
     w = Window.partitionBy("file_path").orderBy("_pos")
-    return df.select(*[_convert(c) for c in EXPORT_COLUMNS], "file_path",
-                     (F.row_number().over(w) + 1).cast("long").alias("line_no"))
+    df = df.withColumn("line_no", (F.row_number().over(w) + 1).cast("long"))
+    df = df.where(F.col("tweet_id").isNull() | (F.col("tweet_id") != F.lit("tweet_id")))
+    return df.select(*[_convert(c) for c in EXPORT_COLUMNS], "file_path", "line_no")
 
 
 def write_raw_posts(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -96,7 +103,8 @@ def read_clean_posts(spark: SparkSession, path: str, multi_line: bool = True) ->
     """Read the headerless 18-field clean CSV with its declared schema; commas
     inside quoted fields do not split, printed token lists become arrays."""
     raw = (spark.read.schema(_string_schema(CLEAN_COLUMNS))
-           .options(header=False, escape='"', multiLine=multi_line, mode="PERMISSIVE")
+           .options(header=False, escape='"', multiLine=multi_line, mode="PERMISSIVE",
+                    nullValue=_READ_NULL)
            .csv(path))
     return raw.select(*[_convert(c) for c in CLEAN_COLUMNS])
 
@@ -112,6 +120,7 @@ def write_counts(df: DataFrame, key: str, value: str, path: str,
 def read_counts(spark: SparkSession, path: str, key: str = "key", value: str = "n") -> DataFrame:
     """Read ``key<TAB>count`` lines; a key read back as null or empty is ''."""
     df = (spark.read.schema(f"`{key}` string, `{value}` bigint")
-          .options(sep="\t", header=False, escape='"', multiLine=True, mode="FAILFAST")
+          .options(sep="\t", header=False, escape='"', multiLine=True, mode="FAILFAST",
+                   nullValue=_READ_NULL)
           .csv(path))
     return df.select(F.coalesce(F.col(key), F.lit("")).alias(key), F.col(value))
