@@ -210,3 +210,9 @@ FROM (SELECT {_LIKES} AS v FROM posts) GROUP BY 1, 2"""
 DAILY_DISTINCT_AUTHORS_SQL = f"""
 SELECT {_DAY} AS day, count(DISTINCT user_id) AS n_authors, count(*) AS n_posts
 FROM posts WHERE user_id IS NOT NULL GROUP BY 1"""
+
+DAILY_LIKES_QUANTILES_SQL = f"""
+SELECT day, count(*) AS n_values,
+       CAST(quantile_disc(v, 0.5) AS BIGINT) AS median_likes,
+       CAST(quantile_disc(v, 0.9) AS BIGINT) AS p90_likes, max(v) AS max_likes
+FROM (SELECT {_DAY} AS day, {_LIKES} AS v FROM posts WHERE {_LIKES} IS NOT NULL) GROUP BY 1"""
