@@ -56,3 +56,10 @@ def write_version(spark: SparkSession, df: DataFrame, table_dir: str) -> int:
     df.write.mode("errorifexists").parquet(staging)
     commit_rename(spark, staging, f"{table_dir}/v={nxt}")
     return nxt
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (an intermediate table)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
