@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import post_day, to_count
+from postlens.session import ship_package
 
 
 def _daily_likes(posts: DataFrame) -> DataFrame:
@@ -102,6 +103,7 @@ def approx_top_bio_words(posts: DataFrame, support: float = 0.005, counters: int
     (a list of proven size, broadcast) and reports the candidates whose
     count reaches the midpoint between half the support and the support.
     """
+    ship_package(posts.sparkSession)
     words = posts.select(F.explode("user_tokenize").alias("word")).where(F.col("word").isNotNull())
     total = words.count()
     if total == 0:
