@@ -179,3 +179,14 @@ def bio_word_authors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bio words by distinct authors."""
     report = R.bio_word_authors(read_posts(spark, tables_dir))
     return run_report(spark, "bio_word_authors", report, ["word"])
+
+
+def geo_hotspot_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted k-means hot-spot centres of post coordinates; exports
+    ``{"lat","lng","count"}`` lines for a summarized map."""
+    from postlens.operators.geo import geo_hotspot_clusters
+    report = geo_hotspot_clusters(read_posts(spark, tables_dir))
+    return run_report(spark, "geo_hotspot_clusters", report, ["cluster"],
+                      {"json": lambda df, p: export_heatmap(
+                          df.select(F.col("center_lat").alias("lat"), F.col("center_lng").alias("lng"),
+                                    "n_posts"), p)})
