@@ -15,7 +15,10 @@ from postlens.functions.columns import text_or_empty
 
 # Tokenizer rules, applied in this order (Java regular expressions).
 # 1. Separators become a space: ; @ # $ % & ? ! * ( ) [ ] { } < > " , runs of
-#    two or more dots, and "--".
+#    two or more dots, and "--".  The single characters are mapped with
+#    translate, the two multi-character forms with a regular expression.
+SEPARATOR_CHARS = ';@#$%&?!*()[]{}<>"'
+SEPARATOR_RUNS = r"\.{2,}|--"
 SEPARATORS = r'[;@#$%&?!*()\[\]{}<>"]|\.{2,}|--'
 # 2. A colon or comma not directly followed by a digit becomes a space, so
 #    "1,000" and "10:30" stay whole.
@@ -27,9 +30,21 @@ CURLY_QUOTES = r"([«»“”‘’„])"
 CONTRACTIONS = r"(?i)(n't|'s|'m|'d|'ll|'re|'ve)(?=[\t-\r .]|\z)"
 # 5. The 32 ASCII punctuation characters are deleted inside tokens.
 ASCII_PUNCTUATION = r"[!-/:-@\[-`{-~]"
+PUNCTUATION_CHARS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # 6. Tokens are separated by white space, Unicode space separators included.
 WHITESPACE = r"[\t-\r\p{Z}]+"
 
+# Rules 2-4 in one pass.  Rule 4 runs after rules 2 and 3 have put spaces
+# around curly quotes and in place of colons and commas not followed by a
+# digit, so in a single pass over the original text its look-ahead also
+# accepts those characters.  Extra spaces do not change the split.
+_QUOTES = "«»“”‘’„"
+RULES_2_TO_4 = (
+    r"(?i)(n't|'(?:s|m|d|ll|re|ve))(?=[\t-\r ." + _QUOTES + r"]|[:,](?![0-9])|\z)"
+    r"|([" + _QUOTES + r"])"
+    r"|[:,](?![0-9])"
+)
+
 # A hashtag: '#' then a maximal run of Unicode letters, decimal digits, marks
 # or underscores.
 HASHTAG = r"#([\p{L}\p{Nd}\p{M}_]+)"
@@ -39,16 +54,15 @@ MENTION = r"@([A-Za-z0-9_]+)"
 
 def strip_punctuation(c: Column) -> Column:
     """Delete ASCII punctuation; emoji, accents and other scripts survive."""
-    return F.regexp_replace(c, ASCII_PUNCTUATION, "")
+    return F.translate(c, PUNCTUATION_CHARS, "")
 
 
 def split_words(c: Column) -> Column:
     """Raw word list of a text after rules 1-6 (empty strings still present)."""
     t = text_or_empty(c)
-    t = F.regexp_replace(t, SEPARATORS, " ")
-    t = F.regexp_replace(t, COLON_OR_COMMA, " ")
-    t = F.regexp_replace(t, CURLY_QUOTES, " $1 ")
-    t = F.regexp_replace(t, CONTRACTIONS, " $1")
+    t = F.translate(t, SEPARATOR_CHARS, " " * len(SEPARATOR_CHARS))
+    t = F.regexp_replace(t, SEPARATOR_RUNS, " ")
+    t = F.regexp_replace(t, RULES_2_TO_4, " $1$2 ")
     t = strip_punctuation(t)
     return F.split(t, WHITESPACE)
 
