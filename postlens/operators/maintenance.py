@@ -36,14 +36,14 @@ def _latest(ranked: DataFrame, key: str, values: list[str]) -> DataFrame:
 
 def refresh_engagement(posts: DataFrame, lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """Likes and reposts of each post from its most recently collected line,
-    each kept when that line's value is null; ``updated`` marks posts that
-    matched a line."""
+    each kept when that line's value is null; ``updated`` marks posts where
+    at least one value came from that line."""
     ranked = with_feed_rank(
         lines.where(F.col("tweet_id").isNotNull())
         .select("tweet_id", "likes", "retweet_count", "collected_at", "feed_id", "line_no"), feeds)
     latest = _latest(ranked, "tweet_id", ["likes", "retweet_count"]).select(
         "tweet_id", F.col("likes").alias("_likes"), F.col("retweet_count").alias("_rts"),
-        F.lit(True).alias("_hit"))
+        (F.col("likes").isNotNull() | F.col("retweet_count").isNotNull()).alias("_hit"))
     joined = posts.join(latest, "tweet_id", "left")
     return joined.select(
         *[F.coalesce("_likes", "likes").alias(c) if c == "likes"

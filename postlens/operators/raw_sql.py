@@ -157,7 +157,8 @@ FROM ({_LATEST.format(key="user_id")}) WHERE rn = 1"""
 
 REFRESH_ENGAGEMENT_SQL = f"""
 SELECT p.tweet_id, coalesce(l.likes, p.likes) AS likes,
-       coalesce(l.retweet_count, p.retweet_count) AS retweet_count, l.tweet_id IS NOT NULL AS updated
+       coalesce(l.retweet_count, p.retweet_count) AS retweet_count,
+       coalesce(l.likes IS NOT NULL OR l.retweet_count IS NOT NULL, false) AS updated
 FROM posts p LEFT JOIN (SELECT * FROM ({_LATEST.format(key="tweet_id")}) WHERE rn = 1) l
   USING (tweet_id)"""
 
