@@ -41,7 +41,8 @@ def test_raw_exports_merge_and_keep_first(spark, feeds_dir):
 
 
 def test_count_file_round_trip_keeps_awkward_keys(spark, scratch):
-    keys = ["", " Postwave Web", "postwave web", 'say "hi"', "tab\there", "new\nline", "comma,s"]
+    keys = ["", " Postwave Web", "postwave web", 'say "hi"', "tab\there", "new\nline", "comma,s",
+            "car\rriage", "back\\slash", "  "]
     df = spark.createDataFrame([(k, i + 1) for i, k in enumerate(keys)], "source string, n_posts bigint")
     path = os.path.join(scratch, "counts")
     write_counts(df, "source", "n_posts", path)
