@@ -60,3 +60,17 @@ def test_tokenizer_plan_has_no_python(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert F is not None
+
+
+def test_large_stop_list_path_matches_inline(spark, odd_dir):
+    from postlens.operators.prepare import stop_word_list, tokenize_with_join
+    from postlens.sources.tables import read_feed_posts, read_stop_words
+
+    lines = read_feed_posts(spark, odd_dir).select("feed_id", "line_no", "tweet").dropDuplicates(
+        ["feed_id", "line_no"])
+    stop = read_stop_words(spark, odd_dir)
+    inline = lines.withColumn("t", tokenize("tweet", stop_word_list(stop)))
+    joined = tokenize_with_join(lines, ["feed_id", "line_no"], "tweet", "t", stop)
+    a = {(r.feed_id, r.line_no): r.t for r in inline.collect()}
+    b = {(r.feed_id, r.line_no): r.t for r in joined.collect()}
+    assert a == b
