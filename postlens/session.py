@@ -21,17 +21,24 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written intermediate tables, job outputs and streaming checkpoints live
     here, so they survive the loss of any executor.  When the setting is absent
     and Spark runs in local mode (tests, a laptop) a private folder is created
-    and registered; on a cluster the setting is required.
+    once per application and registered as the checkpoint folder; on a cluster
+    the setting is required.
     """
     base = _conf(spark, CHECKPOINT_CONF)
     if base:
         return base.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_DIRS:
+        return _LOCAL_DIRS[app]
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
@@ -39,7 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
         )
     base = tempfile.mkdtemp(prefix="postlens-")
     spark.sparkContext.setCheckpointDir(base)
-    spark.conf.set(CHECKPOINT_CONF, base)
+    _LOCAL_DIRS[app] = base
     return base
 
 
@@ -93,20 +100,21 @@ __all__ = [
 
 
 
-_SHIPPED_CONF = "spark.postlens.pyfiles.shipped"
+_SHIPPED_APPS: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files``
     would), for the few operators that run pandas code inside tasks.
 
-    Skipped when workers can already import it; otherwise a zip of the
-    package is written to the shared folder and added once per session.
+    A zip of the package is written to the shared folder and added once per
+    application.
     """
     import os
     import zipfile
 
-    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED_APPS:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     path = run_dir(spark, "pyfiles") + "/postlens.zip"
@@ -122,4 +130,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
     spark.sparkContext.addPyFile(local)
-    spark.conf.set(_SHIPPED_CONF, "true")
+    _SHIPPED_APPS.add(app)

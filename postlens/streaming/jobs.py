@@ -21,12 +21,28 @@ from postlens.streaming.arrivals import first_arrivals, latest_changes, read_exp
 from postlens.streaming.sinks import read_batches, read_current, run_stream, write_batch
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session (same cluster, own SQL settings) for one streaming job.
+
+    Stateful streaming fixes its number of state partitions when a query
+    first starts and cannot coalesce them at run time, so the job sets it
+    to the cluster's parallelism (or ``state_partitions``) on its own
+    session instead of inheriting a batch-oriented shuffle setting; the
+    caller's session is left unchanged.
+    """
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions",
+                   str(state_partitions or max(1, spark.sparkContext.defaultParallelism)))
+    return child
+
+
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_export_stream(spark, source_dir)
 
 
 def stream_dedup_posts(spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str) -> DataFrame:
     """Each post once, at its first arrival, appended to a sink table."""
+    spark = stream_session(spark)
     cols = ["tweet_id", "feed_id", "line_no", "collected_at", "created_at"]
     firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir), cols)
     sink = f"{out_dir}/posts"
@@ -44,6 +60,7 @@ def _counts_job(spark: SparkSession, counts: DataFrame, out_dir: str, keys: list
 
 def stream_daily_posts(spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str) -> DataFrame:
     """Running count of distinct posts per posting day of their first arrival."""
+    spark = stream_session(spark)
     firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir), ["created_at"])
     counts = firsts.groupBy(post_day("created_at").alias("day")).agg(F.count(F.lit(1)).alias("n_posts"))
     return _counts_job(spark, counts, out_dir, ["day"], "day date, n_posts bigint").orderBy(
@@ -53,6 +70,7 @@ def stream_daily_posts(spark: SparkSession, source_dir: str, tables_dir: str, ou
 def stream_bio_word_counts(spark: SparkSession, source_dir: str, tables_dir: str,
                            out_dir: str) -> DataFrame:
     """Running bio word counts, each post's bio counted once (first arrival)."""
+    spark = stream_session(spark)
     stop = stop_word_list(read_stop_words(spark, tables_dir))
     if stop is None:
         raise ValueError("stop-word list too large to apply inside a stream")
@@ -66,6 +84,7 @@ def stream_bio_word_counts(spark: SparkSession, source_dir: str, tables_dir: str
 def stream_hourly_hashtags(spark: SparkSession, source_dir: str, tables_dir: str,
                            out_dir: str) -> DataFrame:
     """Hashtag counts per one-hour tumbling window of posting time."""
+    spark = stream_session(spark)
     firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir),
                             ["created_at", "tweet"])
     tags = firsts.where(F.col("created_at").isNotNull()).select(
@@ -81,6 +100,7 @@ def stream_hourly_hashtags(spark: SparkSession, source_dir: str, tables_dir: str
 def stream_sliding_volume(spark: SparkSession, source_dir: str, tables_dir: str,
                           out_dir: str) -> DataFrame:
     """Post volume in one-hour windows sliding every fifteen minutes."""
+    spark = stream_session(spark)
     firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir), ["created_at"])
     counts = (firsts.where(F.col("created_at").isNotNull())
               .groupBy(F.window("created_at", "60 minutes", "15 minutes").alias("w"))
@@ -99,6 +119,7 @@ def stream_author_sessions(spark: SparkSession, source_dir: str, tables_dir: str
     A late post can join two sessions, so the session table is emitted whole
     each batch (complete mode) and the latest batch is the current table.
     """
+    spark = stream_session(spark)
     firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir),
                             ["user_id", "created_at"])
     sessions = (firsts.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
@@ -117,6 +138,7 @@ def stream_author_sessions(spark: SparkSession, source_dir: str, tables_dir: str
 def stream_state_retweets(spark: SparkSession, source_dir: str, tables_dir: str,
                           out_dir: str) -> DataFrame:
     """Repost totals per state, each post counted once with its newest copy."""
+    spark = stream_session(spark)
     changes = latest_changes(_stream(spark, source_dir), read_feeds(spark, tables_dir))
     totals = (changes.where(F.col("state").isNotNull() & (F.col("state") != ""))
               .groupBy("state").agg(
@@ -134,6 +156,7 @@ def stream_top_liked(spark: SparkSession, source_dir: str, tables_dir: str, out_
     place; after each batch the ranking is recomputed from it and written
     as that batch's list.
     """
+    spark = stream_session(spark)
     changes = latest_changes(_stream(spark, source_dir), read_feeds(spark, tables_dir))
     newest = changes.where(F.col("sign") == 1).select("tweet_id", "likes")
     current_dir = f"{out_dir}/likes"
@@ -157,6 +180,7 @@ def stream_late_lines(spark: SparkSession, source_dir: str, tables_dir: str, out
     """Lines whose posting time is more than ``late_hours`` behind the latest
     posting time seen in lines collected strictly earlier; written to a
     separate table while every line also goes on to the main table."""
+    spark = stream_session(spark)
     late_dir, main_dir, seen_dir = f"{out_dir}/late", f"{out_dir}/lines", f"{out_dir}/seen"
 
     def on_batch(df: DataFrame, bid: int) -> None:

@@ -18,9 +18,8 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None)
-            or session.sparkContext.getConf().get("spark.checkpoint.dir", None)):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="postlens-tests-"))
+    # Without spark.checkpoint.dir, the library creates a private work folder
+    # for this local test session.
     yield session
 
 
