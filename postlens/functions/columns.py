@@ -19,6 +19,24 @@ def post_day(c: str | Column = "created_at") -> Column:
     return F.to_date(_col(c).try_cast("timestamp_ntz"))
 
 
+def hour_start(c: str | Column = "created_at") -> Column:
+    """Start of the clock hour of a zone-less timestamp, computed from its own
+    fields so no session time zone (or daylight-saving gap) can shift it."""
+    t = _col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t),
+                                F.lit(0), F.lit(0))
+
+
+def ntz_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, read
+    from its calendar fields, so differences ignore any session time zone."""
+    t = _col(c)
+    return (F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(t).cast("long") * F.lit(3_600_000_000)
+            + F.minute(t).cast("long") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long"))
+
+
 def to_count(c: str | Column) -> Column:
     """A count stored as a float, truncated toward zero (3.9 gives 3).
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.columns import post_day
+from postlens.functions.columns import ntz_micros, post_day
 from postlens.schema import RAW_COLUMNS
 
 REASONS = ["missing_id", "missing_created_at", "bad_likes", "bad_retweets"]
@@ -139,7 +139,7 @@ def column_null_report(lines: DataFrame) -> DataFrame:
 def collection_lag_daily(lines: DataFrame, late_hours: int = 72) -> DataFrame:
     """Per posting day: lines, lines collected more than ``late_hours`` after
     posting, and the largest lag in hours."""
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("collected_at"))
+    lag_us = ntz_micros("collected_at") - ntz_micros("created_at")
     out = lines.groupBy(post_day("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(lag_us > F.lit(late_hours * 3_600_000_000), F.lit(1))).alias("n_late"),

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.columns import known_state, post_day, source_key, sum_or_zero, to_count
+from postlens.functions.columns import (hour_start, known_state, post_day, source_key, sum_or_zero,
+                                       to_count)
 
 
 def _asc(*names: str) -> list[Column]:
@@ -68,7 +69,7 @@ def daily_retweets(posts: DataFrame) -> DataFrame:
 def hourly_posts(posts: DataFrame) -> DataFrame:
     """Posts per clock hour of the zone-less posting time."""
     out = (posts.where(F.col("created_at").isNotNull())
-           .groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour_start"))
+           .groupBy(hour_start("created_at").alias("hour_start"))
            .agg(F.count(F.lit(1)).alias("n_posts")))
     return sort_report(out, "hour_start")
 

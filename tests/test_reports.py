@@ -88,3 +88,21 @@ def test_plans_use_take_ordered_and_partial_aggregates(posts):
     agg = R.daily_likes(posts)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in agg
     assert os.sep
+
+
+def test_time_arithmetic_ignores_session_time_zone(spark):
+    from postlens.operators.quality import collection_lag_daily
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up lines around a daylight-saving gap: zone-less times must
+        # not move with the session time zone.
+        df = spark.sql(
+            "select timestamp_ntz'2020-03-08 02:30:00' as created_at, "
+            "timestamp_ntz'2020-03-11 03:30:00' as collected_at")
+        hour = R.hourly_posts(df).first().hour_start
+        lag = collection_lag_daily(df).first()
+        assert hour == dt.datetime(2020, 3, 8, 2, 0)
+        assert lag.max_lag_hours == 73.0 and lag.n_late == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
