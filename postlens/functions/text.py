@@ -1,7 +1,7 @@
 """Tokenizer, hashtag and mention extraction, and the printed token-list codec.
 
-Everything here is a chain of built-in regular-expression and higher-order
-array functions: no Python runs per row.
+Everything here is a chain of built-in string, regular-expression and
+higher-order array functions: no Python runs per row.
 """
 
 from __future__ import annotations
@@ -13,37 +13,34 @@ from pyspark.sql import functions as F
 
 from postlens.functions.columns import text_or_empty
 
-# Tokenizer rules, applied in this order (Java regular expressions).
+# Tokenizer rules, applied in this order:
 # 1. Separators become a space: ; @ # $ % & ? ! * ( ) [ ] { } < > " , runs of
-#    two or more dots, and "--".  The single characters are mapped with
-#    translate, the two multi-character forms with a regular expression.
-SEPARATOR_CHARS = ';@#$%&?!*()[]{}<>"'
-SEPARATOR_RUNS = r"\.{2,}|--"
-SEPARATORS = r'[;@#$%&?!*()\[\]{}<>"]|\.{2,}|--'
+#    two or more dots, and "--".
 # 2. A colon or comma not directly followed by a digit becomes a space, so
 #    "1,000" and "10:30" stay whole.
-COLON_OR_COMMA = r"[:,](?![0-9])"
 # 3. Curly quotes and guillemets get a space on each side.
-CURLY_QUOTES = r"([«»“”‘’„])"
 # 4. English contraction suffixes (any case) before white space, a period or
 #    the end of the text are split off: "don't" -> "do n't".
-CONTRACTIONS = r"(?i)(n't|'s|'m|'d|'ll|'re|'ve)(?=[\t-\r .]|\z)"
 # 5. The 32 ASCII punctuation characters are deleted inside tokens.
-ASCII_PUNCTUATION = r"[!-/:-@\[-`{-~]"
-PUNCTUATION_CHARS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # 6. Tokens are separated by white space, Unicode space separators included.
-WHITESPACE = r"[\t-\r\p{Z}]+"
-
-# Rules 2-4 in one pass.  Rule 4 runs after rules 2 and 3 have put spaces
-# around curly quotes and in place of colons and commas not followed by a
-# digit, so in a single pass over the original text its look-ahead also
-# accepts those characters.  Extra spaces do not change the split.
-_QUOTES = "«»“”‘’„"
+# 7. Empty tokens and stop words are dropped.
+#
+# Single-character rules use translate, which is cheaper than a regular
+# expression.  Rules 2-4 run as one regular-expression pass: rule 4 runs after
+# rules 2 and 3 have put spaces around curly quotes and in place of colons
+# and commas not followed by a digit, so in a single pass over the text its
+# look-ahead also accepts those characters.  Extra spaces do not change the
+# split.
+SEPARATOR_CHARS = ';@#$%&?!*()[]{}<>"'
+SEPARATOR_RUNS = r"\.{2,}|--"
+CURLY_QUOTES = "«»“”‘’„"
 RULES_2_TO_4 = (
-    r"(?i)(n't|'(?:s|m|d|ll|re|ve))(?=[\t-\r ." + _QUOTES + r"]|[:,](?![0-9])|\z)"
-    r"|([" + _QUOTES + r"])"
+    r"(?i)(n't|'(?:s|m|d|ll|re|ve))(?=[\t-\r ." + CURLY_QUOTES + r"]|[:,](?![0-9])|\z)"
+    r"|([" + CURLY_QUOTES + r"])"
     r"|[:,](?![0-9])"
 )
+PUNCTUATION_CHARS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+WHITESPACE = r"[\t-\r\p{Z}]+"
 
 # A hashtag: '#' then a maximal run of Unicode letters, decimal digits, marks
 # or underscores.
