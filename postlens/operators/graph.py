@@ -5,7 +5,7 @@ Both analyses iterate joins and aggregates over edge and node DataFrames.
 Every iteration's node table is written to the shared folder and read back, so the
 lineage stays one step long and a lost executor only recomputes one step.
 The small per-iteration convergence numbers are the only values brought to
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ from postlens.operators import ranking as K
 from postlens.operators import reports as R
 from postlens.sources.csv_io import read_clean_posts
 
+# Six posts made up for the test (names, handles and places are invented).
 SIX_POSTS = (
     '2020-10-15 00:00:01,101,5.0,2.0,Web,1.0,Ana,ana,2011-01-01 00:00:00,10.0,25.5,-80.25,,USA,North America,Florida,"[\'vote\', \'today\']","[\'news\', \'News\']"\n'
     '2020-10-15 23:59:59,102,3.9,7.0,Phone,2.0,"Lee, ""B""",lee,2012-01-01 00:00:00,20.0,25.5,-80.25,Miami,USA,North America,Florida,"[\'vote\', \'vote\']",[\'news\']\n'

@@ -5,6 +5,7 @@ from postlens.functions.text import decode_tokens, encode_tokens, hashtags, ment
 
 STOP = "a and by do for i in is it m of on s t the this to we with y".split()
 
+# Texts made up for the test, one per tokenizer rule and edge case.
 CASES = [
     ("We don't vote, we VOTE!", ["We", "nt", "vote", "VOTE"]),
     ("#Plan2024 @city_hall https://t.co/Ab12", ["Plan2024", "cityhall", "https", "tcoAb12"]),
