@@ -172,3 +172,19 @@ DECODE_TOKEN_LISTS_SQL = "SELECT tweet_id, tweet_tokenize, user_tokenize FROM po
 
 COUNT_FILE_ROUNDTRIP_SQL = """
 SELECT coalesce(source, '') AS source, count(*) AS n_posts FROM posts GROUP BY 1"""
+
+DAILY_MENTION_TREND_SQL = f"""
+SELECT day, handle, count(*) AS n_mentions, count(DISTINCT tweet_id) AS n_posts
+FROM (SELECT CAST(created_at AS DATE) AS day, tweet_id, unnest({_MENTIONS}) AS handle
+      FROM ({_FIRST_LINES}))
+GROUP BY 1, 2"""
+
+HASHTAG_TOP_AUTHORS_SQL = f"""
+SELECT hashtag, rank, user_id, n_posts FROM (
+  SELECT hashtag, user_id, n_posts,
+         CAST(row_number() OVER (PARTITION BY hashtag ORDER BY n_posts DESC, user_id) AS INTEGER) AS rank
+  FROM (SELECT hashtag, user_id, count(*) AS n_posts
+        FROM (SELECT user_id, unnest({_HASHTAGS}) AS hashtag FROM ({_FIRST_LINES})
+              WHERE user_id IS NOT NULL)
+        GROUP BY 1, 2))
+WHERE rank <= 3"""

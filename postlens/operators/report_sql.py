@@ -216,3 +216,9 @@ SELECT day, count(*) AS n_values,
        CAST(quantile_disc(v, 0.5) AS BIGINT) AS median_likes,
        CAST(quantile_disc(v, 0.9) AS BIGINT) AS p90_likes, max(v) AS max_likes
 FROM (SELECT {_DAY} AS day, {_LIKES} AS v FROM posts WHERE {_LIKES} IS NOT NULL) GROUP BY 1"""
+
+STATE_DAILY_ENGAGEMENT_SQL = f"""
+SELECT {_DAY} AS day, state, count(*) AS n_posts,
+       CAST(coalesce(sum({_LIKES}), 0) AS BIGINT) AS likes,
+       CAST(coalesce(sum({_RTS}), 0) AS BIGINT) AS retweets
+FROM posts WHERE state <> '' GROUP BY 1, 2"""

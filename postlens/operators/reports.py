@@ -320,3 +320,12 @@ def bio_word_authors(posts: DataFrame) -> DataFrame:
     out = per_author.groupBy("word").agg(
         F.count(F.lit(1)).alias("n_authors"), F.sum("n").alias("n"))
     return sort_report(out, "word")
+
+
+def state_daily_engagement(posts: DataFrame) -> DataFrame:
+    """Posts, likes and reposts per (day, state) over rows with a known state."""
+    out = with_known_state(posts).groupBy(post_day("created_at").alias("day"), "state").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        sum_or_zero(to_count("likes")).alias("likes"),
+        sum_or_zero(to_count("retweet_count")).alias("retweets"))
+    return sort_report(out, "day", "state")

@@ -190,3 +190,9 @@ def geo_hotspot_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                       {"json": lambda df, p: export_heatmap(
                           df.select(F.col("center_lat").alias("lat"), F.col("center_lng").alias("lng"),
                                     "n_posts"), p)})
+
+
+def state_daily_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, likes and reposts per (day, state)."""
+    report = R.state_daily_engagement(read_posts(spark, tables_dir))
+    return run_report(spark, "state_daily_engagement", report, ["day", "state"])
