@@ -12,12 +12,13 @@ CSV settings that matter for fidelity:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import to_post_id
 from postlens.functions.text import decode_tokens, encode_tokens
 from postlens.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, _TYPES
+from postlens.session import broadcast_if_small
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -72,10 +73,13 @@ def read_raw_posts(spark: SparkSession, paths: str | list[str],
         df = df.withColumn(c, F.lit(None).cast("string"))
     df = df.select(*EXPORT_COLUMNS, F.col("_metadata.file_path").alias("file_path"),
                    F.monotonically_increasing_id().alias("_pos"))
-    # Number records per file before dropping repeated headers, so every
-    # record keeps its position in the file (the header is line 1).
-    w = Window.partitionBy("file_path").orderBy("_pos")
-    df = df.withColumn("line_no", (F.row_number().over(w) + 1).cast("long"))
+    # A multi-line file is read whole, in order, by one task, so its records
+    # carry consecutive ids; a record's line is its distance from the file's
+    # first id (the header is line 1).  Numbering happens before repeated
+    # headers are dropped, so every record keeps its position in the file.
+    first = broadcast_if_small(df.groupBy("file_path").agg(F.min("_pos").alias("_first")))
+    df = df.join(first, "file_path").withColumn(
+        "line_no", (F.col("_pos") - F.col("_first") + 2).cast("long"))
     df = df.where(F.col("tweet_id").isNull() | (F.col("tweet_id") != F.lit("tweet_id")))
     return df.select(*[_convert(c) for c in EXPORT_COLUMNS], "file_path", "line_no")
 

@@ -9,11 +9,12 @@ with the same ``out_dir`` at any point, and returns the sink's current table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import post_day
 from postlens.functions.text import hashtags, tokenize
+from postlens.operators.ordered import max_before
 from postlens.operators.prepare import stop_word_list
 from postlens.operators.ranking import top_k
 from postlens.sources.tables import read_feeds, read_stop_words
@@ -189,15 +190,12 @@ def stream_late_lines(spark: SparkSession, source_dir: str, tables_dir: str, out
         earlier = read_batches(spark, seen_dir, "max_created_at timestamp_ntz")
         prior = earlier.where(F.col("batch_id") < bid).agg(F.max("max_created_at")).first()[0]
         # Greatest posting time among this batch's lines collected strictly
-        # before each collection time: a running maximum over the batch's
-        # distinct collection times.
-        per_time = lines.groupBy("collected_at").agg(F.max("created_at").alias("m"))
-        w = Window.orderBy("collected_at").rowsBetween(Window.unboundedPreceding, -1)
-        before = per_time.select("collected_at", F.max("m").over(w).alias("m_before"))
+        # before each line, combined with the maximum of earlier batches.
+        before = max_before(lines, "collected_at", "created_at", "m_before")
         m = F.greatest(F.col("m_before"), F.lit(prior).cast("timestamp_ntz")) if prior is not None \
             else F.col("m_before")
         threshold = m - F.expr(f"INTERVAL {late_hours} HOURS")
-        flagged = lines.join(before, "collected_at").withColumn("threshold", threshold)
+        flagged = before.withColumn("threshold", threshold)
         late = flagged.where(F.col("created_at").isNotNull() & F.col("threshold").isNotNull()
                              & (F.col("created_at") < F.col("threshold")))
         write_batch(late.select("feed_id", "line_no", "created_at", "collected_at", "threshold"),
