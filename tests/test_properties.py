@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlens.operators import ranking as K
 from postlens.operators import reports as R
 from postlens.operators.prepare import dedup_posts
+from postlens.schema import CLEAN_SCHEMA
 from postlens.sources.tables import read_feed_posts, read_feeds, read_posts
 
 
@@ -84,7 +85,9 @@ def test_plans_stay_in_the_jvm_and_scale(posts, spark, tables):
     assert "WindowGroupLimit" in _plan(K.daily_top_liked(posts))
     lines, feeds = read_feed_posts(spark, tables), read_feeds(spark, tables)
     assert "WindowGroupLimit" in _plan(dedup_posts(lines, feeds))
-    fresh = read_posts(spark, tables)
+    # A read option keeps the cache manager from reusing the module's cached table.
+    fresh = (spark.read.schema(CLEAN_SCHEMA).option("recursiveFileLookup", "false")
+             .parquet(os.path.join(tables, "posts.parquet")))
     plan = _plan(R.daily_likes(fresh))
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "created_at" in scan and "likes" in scan and "user_tokenize" not in scan
