@@ -38,3 +38,27 @@ def test_refresh_rerun_changes_nothing(spark, sf_small, scratch):
     twice = maintenance.refresh_engagement_job(spark, sf_small, table)
     assert sorted(map(tuple, once.select("tweet_id", "likes", "retweet_count").collect())) == \
         sorted(map(tuple, twice.select("tweet_id", "likes", "retweet_count").collect()))
+
+
+def test_prepare_refuses_existing_output_unless_overwrite(spark, sf_small, scratch):
+    import pytest
+
+    from postlens.plans.cleaning import prepare_posts_to
+
+    out = f"{scratch}/prepared"
+    first = prepare_posts_to(spark, sf_small, out).count()
+    with pytest.raises(FileExistsError):
+        prepare_posts_to(spark, sf_small, out)
+    assert prepare_posts_to(spark, sf_small, out, overwrite=True).count() == first
+
+
+def test_quarantine_and_passed_lines_partition_the_input(spark, odd_dir):
+    from postlens.operators.quality import split_valid, validate_feed_rows
+
+    lines = read_feed_posts(spark, odd_dir)
+    passed, failed = split_valid(lines)
+    assert passed.count() + failed.count() == lines.count()
+    assert set(passed.columns) == set(lines.columns)
+    failing_keys = {(r.feed_id, r.line_no) for r in validate_feed_rows(lines).collect()}
+    assert failing_keys == {(r.feed_id, r.line_no) for r in failed.collect()}
+    assert not failing_keys & {(r.feed_id, r.line_no) for r in passed.collect()}
