@@ -4,6 +4,8 @@ one export at a time so that a stopped run can resume."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,8 +123,8 @@ def prepare_by_export(spark: SparkSession, tables_dir: str, table_dir: str,
         if held is not None:
             ids = held.select(F.col("tweet_id").alias("_held"))
             fresh = fresh.join(ids, fresh["tweet_id"].eqNullSafe(ids["_held"]), "left_anti")
-        staging = f"{table_dir}/_staging/{name}-{spark.sparkContext.applicationId}-{finished}"
-        fresh.write.mode("overwrite").parquet(staging)
+        staging = f"{table_dir}/_staging/{name}-{uuid.uuid4().hex}"
+        fresh.write.mode("errorifexists").parquet(staging)
         commit_rename(spark, staging, f"{table_dir}/{name}")
         done.add(name)
         finished += 1

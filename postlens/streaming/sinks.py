@@ -1,25 +1,34 @@
 """Exactly-once sinks for the streaming jobs.
 
-Every micro-batch is written to its own ``batch_id=<n>`` folder, replacing
-whatever an interrupted attempt at that batch left behind, so a restarted
-query that replays a batch cannot double anything.  Tables that change in
+Every micro-batch is written to a staging folder and committed by renaming
+it to its own ``batch_id=<n>`` folder.  A restarted query replays the same
+rows for an unfinished batch id; if that batch was already committed the
+replay writes nothing, so nothing is doubled and nothing is deleted.  Tables that change in
 place keep each batch's changed rows; the current table takes, per key, the
 row of the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.sources.versioned import list_dir
+from postlens.session import path_exists
+from postlens.sources.versioned import commit_rename, list_dir
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to the table, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+    """Commit one micro-batch's rows to the table once."""
+    spark = df.sparkSession
+    final = f"{table_dir}/batch_id={batch_id}"
+    if path_exists(spark, final):
+        return
+    staging = f"{table_dir}/_staging/{batch_id}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    commit_rename(spark, staging, final)
 
 
 def run_stream(stream: DataFrame, out_dir: str, output_mode: str,
