@@ -16,7 +16,7 @@ CLEAN_COLUMNS = [
     "tweet_tokenize", "user_tokenize",
 ]
 
-_TYPES = {
+COLUMN_TYPES = {
     "created_at": T.TimestampNTZType(),
     "tweet_id": T.LongType(),
     "tweet": T.StringType(),
@@ -58,7 +58,7 @@ EXPORT_COLUMNS = RAW_COLUMNS[:-2]
 
 
 def struct_of(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, _TYPES[c], True) for c in columns])
+    return T.StructType([T.StructField(c, COLUMN_TYPES[c], True) for c in columns])
 
 
 CLEAN_SCHEMA = struct_of(CLEAN_COLUMNS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.columns import to_post_id
 from postlens.functions.text import decode_tokens, encode_tokens
-from postlens.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, _TYPES
+from postlens.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, COLUMN_TYPES
 from postlens.session import broadcast_if_small
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -39,7 +39,7 @@ _WRITE_OPTIONS = {
 def _convert(name: str):
     """Expression turning a text field into its declared type."""
     c = F.col(name)
-    t = _TYPES[name].simpleString()
+    t = COLUMN_TYPES[name].simpleString()
     if name == "tweet_id":
         return to_post_id(c).alias(name)
     if t.startswith("array"):
