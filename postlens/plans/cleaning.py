@@ -9,7 +9,7 @@ from postlens.operators import prepare as P
 from postlens.operators import reports as R
 from postlens.plans.common import run_report
 from postlens.session import path_exists, run_dir
-from postlens.sources.csv_io import (encode_clean_posts, read_clean_posts, read_counts,
+from postlens.sources.csv_io import (encode_clean_posts, read_clean_posts, read_counts, read_exports,
                                      write_clean_posts, write_counts, write_raw_posts)
 from postlens.sources.tables import read_feed_posts, read_feeds, read_posts, read_stop_words
 
@@ -94,3 +94,19 @@ def word_counts_by_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_report(spark, "word_counts_by_feed", out, ["hashtag", "word"])
 
 
+
+
+def prepare_posts_from_exports(spark: SparkSession, exports_dir: str, tables_dir: str,
+                               out_dir: str, overwrite: bool = False) -> DataFrame:
+    """The clean table straight from the CSV export files listed in the
+    export table, stored under ``out_dir`` like :func:`prepare_posts_to`."""
+    mode = "overwrite" if overwrite else "errorifexists"
+    if not overwrite and path_exists(spark, f"{out_dir}/posts"):
+        raise FileExistsError(f"{out_dir}/posts exists; pass overwrite=True to replace it")
+    feeds = read_feeds(spark, tables_dir)
+    lines = read_exports(spark, exports_dir, feeds)
+    clean = P.prepare_posts(lines, feeds, read_stop_words(spark, tables_dir))
+    clean.write.mode(mode).parquet(f"{out_dir}/posts")
+    stored = spark.read.parquet(f"{out_dir}/posts")
+    write_clean_posts(stored, f"{out_dir}/posts_csv", mode)
+    return stored

@@ -128,3 +128,38 @@ def read_counts(spark: SparkSession, path: str, key: str = "key", value: str = "
                    nullValue=_READ_NULL)
           .csv(path))
     return df.select(F.coalesce(F.col(key), F.lit("")).alias(key), F.col(value))
+
+
+def read_exports(spark: SparkSession, exports_dir: str, feeds: DataFrame,
+                 max_exports: int = 100_000) -> DataFrame:
+    """Export lines of every file listed in ``feeds`` (``file_path`` relative
+    to ``exports_dir``), tagged with its ``feed_id``.
+
+    Each export is read on its own, so its header binds its columns by name
+    even when exports order their columns differently; the reads are then
+    concatenated, keeping every line.  The export list is brought to the
+    driver after a size check: it holds one row per file.
+    """
+    if feeds.limit(max_exports + 1).count() > max_exports:
+        raise ValueError(f"more than {max_exports} export files")
+    parts = []
+    for row in feeds.select("feed_id", "file_path").collect():
+        part = read_raw_posts(spark, f"{exports_dir.rstrip('/')}/{row.file_path}")
+        parts.append(part.drop("file_path").withColumn("feed_id", F.lit(row.feed_id).cast("int")))
+    if not parts:
+        raise ValueError("the export list is empty")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*EXPORT_COLUMNS, "feed_id", "line_no")
+
+
+def write_exports(lines: DataFrame, feeds: DataFrame, exports_dir: str) -> None:
+    """Write export lines back out in the export layout that
+    :func:`read_exports` reads: per export file, one headered CSV file with
+    its lines in line order.  An export is a single file by nature, so each
+    is written by one task (the sorted ranges are concatenated in order)."""
+    for row in feeds.select("feed_id", "file_path").collect():
+        part = (lines.where(F.col("feed_id") == row.feed_id).orderBy("line_no")
+                .select(*EXPORT_COLUMNS).coalesce(1))
+        write_raw_posts(part, f"{exports_dir.rstrip('/')}/{row.file_path}")

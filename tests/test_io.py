@@ -77,3 +77,18 @@ def test_merged_csv_appends_only_when_asked(spark, sf_small, scratch):
     write_raw_posts(lines, path, "append")
     back = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
     assert back.count() == 10
+
+
+def test_prepare_from_csv_exports_equals_prepare_from_table(spark, odd_dir, scratch):
+    from postlens.operators.prepare import prepare_posts
+    from postlens.plans.cleaning import prepare_posts_from_exports
+    from postlens.schema import CLEAN_COLUMNS
+    from postlens.sources.csv_io import write_exports
+    from postlens.sources.tables import read_feed_posts, read_feeds, read_stop_words
+
+    lines, feeds = read_feed_posts(spark, odd_dir), read_feeds(spark, odd_dir)
+    exports = os.path.join(scratch, "exports")
+    write_exports(lines, feeds, exports)
+    got = prepare_posts_from_exports(spark, exports, odd_dir, os.path.join(scratch, "out"))
+    exp = prepare_posts(lines, feeds, read_stop_words(spark, odd_dir))
+    assert same_rows(got.select(*CLEAN_COLUMNS), exp.select(*CLEAN_COLUMNS))
