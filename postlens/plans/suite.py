@@ -1,4 +1,5 @@
-"""The end-to-end run: raw exports -> clean table -> the twelve chart reports.
+"""The end-to-end run: raw exports (stored lines or CSV export files) ->
+clean table -> the twelve chart reports.
 
 The clean table is prepared once and stored (Parquet and CSV); every report
 then reads the stored table, so tokenizing and deduplication are never
@@ -12,21 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators import ranking as K
 from postlens.operators import reports as R
 from postlens.operators.prepare import attach_post_text
-from postlens.plans.cleaning import prepare_posts_to
+from postlens.plans.cleaning import prepare_posts_from_exports, prepare_posts_to
 from postlens.plans.common import store_report
 from postlens.session import run_dir
-from postlens.sources.csv_io import read_counts, write_counts
+from postlens.sources.csv_io import read_counts, read_exports, write_counts
 from postlens.sources.export import (export_heatmap, export_json_array, export_name_value,
                                      export_series)
 from postlens.sources.tables import read_feed_posts, read_feeds
 
 
-def report_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_suite_job(spark: SparkSession, tables_dir: str, exports_dir: str | None = None) -> DataFrame:
     """Prepare the clean table and write all twelve reports with their
-    exports; returns one row per report: name, rows and output folder."""
+    exports; returns one row per report: name, rows and output folder.
+
+    The raw lines come from the stored export-line table, or, with
+    ``exports_dir``, straight from the CSV export files the export table lists.
+    """
     root = run_dir(spark, "report_suite")
-    posts = prepare_posts_to(spark, tables_dir, f"{root}/clean")
-    lines, feeds = read_feed_posts(spark, tables_dir), read_feeds(spark, tables_dir)
+    feeds = read_feeds(spark, tables_dir)
+    if exports_dir is None:
+        posts = prepare_posts_to(spark, tables_dir, f"{root}/clean")
+        lines = read_feed_posts(spark, tables_dir)
+    else:
+        posts = prepare_posts_from_exports(spark, exports_dir, tables_dir, f"{root}/clean")
+        lines = read_exports(spark, exports_dir, feeds)
     done: list[tuple[str, int, str]] = []
 
     def finish(name: str, report: DataFrame, order: list[str], export=None) -> DataFrame:

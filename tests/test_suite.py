@@ -31,3 +31,14 @@ def test_hotspots_cover_every_located_post(spark, sf_small):
     located = R.with_coordinates(posts).count()
     assert sum(r.n_posts for r in hot) == located
     assert len(hot) <= 5
+
+
+def test_report_suite_from_csv_exports(spark, odd_dir, scratch):
+    from postlens.sources.csv_io import write_exports
+    from postlens.sources.tables import read_feed_posts, read_feeds
+
+    exports = os.path.join(scratch, "exports")
+    write_exports(read_feed_posts(spark, odd_dir), read_feeds(spark, odd_dir), exports)
+    from_csv = {r.report: r.n_rows for r in report_suite_job(spark, odd_dir, exports).collect()}
+    from_table = {r.report: r.n_rows for r in report_suite_job(spark, odd_dir).collect()}
+    assert from_csv == from_table
