@@ -154,20 +154,38 @@ def stream_top_liked(spark: SparkSession, source_dir: str, tables_dir: str, out_
     """The k most liked posts by each post's newest like count.
 
     The stream keeps the newest likes of every post as a table updated in
-    place; after each batch the ranking is recomputed from it and written
-    as that batch's list.
+    place, and after each batch writes that batch's ranking.  A new ranking
+    usually comes from the previous ranking merged with the posts whose likes
+    changed in the batch: a post outside the list that did not change cannot
+    overtake it.  Only when a listed post lost likes (or lost its count) is
+    the ranking recomputed from the whole current table.
     """
     spark = stream_session(spark)
     changes = latest_changes(_stream(spark, source_dir), read_feeds(spark, tables_dir))
     newest = changes.where(F.col("sign") == 1).select("tweet_id", "likes")
     current_dir = f"{out_dir}/likes"
     ranking_dir = f"{out_dir}/top"
+    order = [F.col("likes").desc(), F.col("tweet_id").asc()]
 
     def on_batch(df: DataFrame, bid: int) -> None:
         write_batch(df, current_dir, bid)
-        current = read_current(spark, current_dir, ["tweet_id"], "tweet_id bigint, likes bigint")
-        ranked = top_k(current.where(F.col("likes").isNotNull()),
-                       [F.col("likes").desc(), F.col("tweet_id").asc()], k)
+        rankings = read_batches(spark, ranking_dir, "rank int, tweet_id bigint, likes bigint")
+        last = rankings.where(F.col("batch_id") < bid).agg(F.max("batch_id")).first()[0]
+        if last is None:
+            pool = None
+        else:
+            prev = rankings.where(F.col("batch_id") == last).select("tweet_id", "likes")
+            changed = df.select("tweet_id", F.col("likes").alias("new_likes"))
+            dropped = prev.join(changed, "tweet_id").where(
+                F.col("new_likes").isNull() | (F.col("new_likes") < F.col("likes")))
+            if dropped.limit(1).count() == 0:
+                kept = prev.join(changed, "tweet_id", "left_anti")
+                pool = kept.unionByName(df.select("tweet_id", "likes"))
+            else:
+                pool = None
+        if pool is None:
+            pool = read_current(spark, current_dir, ["tweet_id"], "tweet_id bigint, likes bigint")
+        ranked = top_k(pool.where(F.col("likes").isNotNull()), order, k)
         write_batch(ranked.select("rank", "tweet_id", "likes"), ranking_dir, bid)
 
     run_stream(newest, out_dir, "append", on_batch)
