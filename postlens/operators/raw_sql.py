@@ -188,3 +188,9 @@ SELECT hashtag, rank, user_id, n_posts FROM (
               WHERE user_id IS NOT NULL)
         GROUP BY 1, 2))
 WHERE rank <= 3"""
+
+MENTION_PAIRS_SQL = f"""
+WITH m AS (SELECT DISTINCT tweet_id, unnest({_MENTIONS}) AS handle
+           FROM ({_FIRST_LINES}))
+SELECT a.handle AS handle_a, b.handle AS handle_b, count(*) AS n_posts
+FROM m a JOIN m b ON a.tweet_id = b.tweet_id AND a.handle < b.handle GROUP BY 1, 2"""

@@ -222,3 +222,9 @@ SELECT {_DAY} AS day, state, count(*) AS n_posts,
        CAST(coalesce(sum({_LIKES}), 0) AS BIGINT) AS likes,
        CAST(coalesce(sum({_RTS}), 0) AS BIGINT) AS retweets
 FROM posts WHERE state <> '' GROUP BY 1, 2"""
+
+SOURCE_DAILY_ENGAGEMENT_SQL = f"""
+SELECT {_DAY} AS day, coalesce(source, '') AS source, count(*) AS n_posts,
+       CAST(coalesce(sum({_LIKES}), 0) AS BIGINT) AS likes,
+       CAST(coalesce(sum({_RTS}), 0) AS BIGINT) AS retweets
+FROM posts GROUP BY 1, 2"""

@@ -329,3 +329,12 @@ def state_daily_engagement(posts: DataFrame) -> DataFrame:
         sum_or_zero(to_count("likes")).alias("likes"),
         sum_or_zero(to_count("retweet_count")).alias("retweets"))
     return sort_report(out, "day", "state")
+
+
+def source_daily_engagement(posts: DataFrame) -> DataFrame:
+    """Posts, likes and reposts per (day, client application)."""
+    out = posts.groupBy(post_day("created_at").alias("day"), source_key("source").alias("source")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        sum_or_zero(to_count("likes")).alias("likes"),
+        sum_or_zero(to_count("retweet_count")).alias("retweets"))
+    return sort_report(out, "day", "source")

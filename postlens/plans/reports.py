@@ -196,3 +196,9 @@ def state_daily_engagement_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Posts, likes and reposts per (day, state)."""
     report = R.state_daily_engagement(read_posts(spark, tables_dir))
     return run_report(spark, "state_daily_engagement", report, ["day", "state"])
+
+
+def source_daily_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, likes and reposts per (day, client)."""
+    report = R.source_daily_engagement(read_posts(spark, tables_dir))
+    return run_report(spark, "source_daily_engagement", report, ["day", "source"])
