@@ -17,10 +17,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import broadcast_if_small
 
-def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+
+def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_words: int = 5,
+                         max_broadcast_words: int = 2_000_000) -> DataFrame:
     """(tweet_id_a, tweet_id_b, similarity) for every pair of posts with at
-    least ``min_words`` distinct words and Jaccard similarity >= ``threshold``."""
+    least ``min_words`` distinct words and Jaccard similarity >= ``threshold``.
+
+    Candidate pairs travel as id pairs only and are deduplicated before the
+    word sets are joined back for verification; the word-frequency table is
+    broadcast when its size allows.
+    """
     t = Fraction(threshold).limit_denominator(1000)
     num, den = t.numerator, t.denominator
     sets = (posts.select("tweet_id", F.array_distinct("tweet_tokenize").alias("words"))
@@ -28,7 +36,7 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_words: in
             .withColumn("len", F.size("words")))
     tokens = sets.select("tweet_id", "len", F.explode("words").alias("word"))
     freq = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(freq, "word")
+    ranked = tokens.join(broadcast_if_small(freq, max_broadcast_words), "word")
     # Prefix length |A| - ceil(t|A|) + 1, in integers.
     keep = F.col("len") - F.floor((F.col("len") * num + (den - 1)) / den) + 1
     w = Window.partitionBy("tweet_id").orderBy("df", "word")
