@@ -154,11 +154,14 @@ def read_exports(spark: SparkSession, exports_dir: str, feeds: DataFrame,
     return out.select(*EXPORT_COLUMNS, "feed_id", "line_no")
 
 
-def write_exports(lines: DataFrame, feeds: DataFrame, exports_dir: str) -> None:
+def write_exports(lines: DataFrame, feeds: DataFrame, exports_dir: str,
+                  max_exports: int = 100_000) -> None:
     """Write export lines back out in the export layout that
     :func:`read_exports` reads: per export file, one headered CSV file with
     its lines in line order.  An export is a single file by nature, so each
     is written by one task (the sorted ranges are concatenated in order)."""
+    if feeds.limit(max_exports + 1).count() > max_exports:
+        raise ValueError(f"more than {max_exports} export files")
     for row in feeds.select("feed_id", "file_path").collect():
         part = (lines.where(F.col("feed_id") == row.feed_id).orderBy("line_no")
                 .select(*EXPORT_COLUMNS).coalesce(1))
