@@ -86,7 +86,7 @@ def mention_components(lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """(handle, component) over the undirected mention graph."""
     links = mention_links(lines, feeds).select("src", "dst")
     out = connected_components(links)
-    return out.select(F.col("node").alias("handle"), "component").orderBy("handle")
+    return out.select(F.col("node").alias("handle"), "component")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -142,4 +142,4 @@ def mention_rank(lines: DataFrame, feeds: DataFrame) -> DataFrame:
              .select("tweet_id", "src", "dst").distinct()
              .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w")))
     out = pagerank(links)
-    return out.select(F.col("node").alias("handle"), "score").orderBy("handle")
+    return out.select(F.col("node").alias("handle"), "score")

@@ -161,5 +161,4 @@ def word_counts_by_feed(lines: DataFrame, feeds: DataFrame, stop_words: DataFram
     tokens = tokenize_lines(lines, stop_words).select("feed_id", F.explode("tweet_tokens").alias("word"))
     per_feed = tokens.groupBy("feed_id", "word").agg(F.count(F.lit(1)).alias("n"))
     tags = broadcast_if_small(feeds.select("feed_id", "hashtag"))
-    out = per_feed.join(tags, "feed_id").groupBy("hashtag", "word").agg(F.sum("n").alias("n"))
-    return out.orderBy("hashtag", "word")
+    return per_feed.join(tags, "feed_id").groupBy("hashtag", "word").agg(F.sum("n").alias("n"))

@@ -42,8 +42,7 @@ def validate_feed_rows(lines: DataFrame) -> DataFrame:
     """One row per failing (feed_id, line_no, reason); repeated lines give one row."""
     _, failed = split_valid(lines.select("feed_id", "line_no", "tweet_id", "created_at",
                                          "likes", "retweet_count"))
-    out = failed.select("feed_id", "line_no", F.explode("reasons").alias("reason")).distinct()
-    return out.orderBy("feed_id", "line_no", "reason")
+    return failed.select("feed_id", "line_no", F.explode("reasons").alias("reason")).distinct()
 
 
 def feed_summary(lines: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def duplicate_lines_report(lines: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
            .where(F.col("copies") > 1)
            .select("feed_id", "line_no", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
-    return out.orderBy("feed_id", "line_no")
+    return out
 
 
 # A value that is empty or only white space (Unicode White_Space property).

@@ -4,7 +4,9 @@ Each report is one lazy plan: a scan that reads only the columns it needs, a
 partial (map-side) aggregate, one shuffle on the group key and the final
 aggregate.  Hot keys (one news account, three dominant clients, the null
 state) are absorbed by the partial aggregate, so no salting is needed.
-Reports that are series come out sorted by their key.
+Series, state lists and the heat map come out sorted by their key; large
+keyed tables (vocabularies, per-author tables) are left unsorted, since a
+global sort would add a shuffle no consumer needs.
 """
 
 from __future__ import annotations
@@ -254,7 +256,7 @@ def author_activity(posts: DataFrame) -> DataFrame:
         sum_or_zero(to_count("retweet_count")).alias("retweets"),
         F.min("created_at").alias("first_post_at"),
         F.max("created_at").alias("last_post_at")))
-    return sort_report(out, "user_id")
+    return out
 
 
 def posts_per_author_distribution(posts: DataFrame) -> DataFrame:
@@ -296,8 +298,7 @@ def word_counts(posts: DataFrame, column: str = "user_tokenize") -> DataFrame:
 
     An author's bio counts once for every post it accompanies.
     """
-    out = explode_tokens(posts, column).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return sort_report(out, "word")
+    return explode_tokens(posts, column).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def bio_word_counts(posts: DataFrame) -> DataFrame:
@@ -317,9 +318,8 @@ def bio_word_authors(posts: DataFrame) -> DataFrame:
     per_author = (posts.where(F.col("user_id").isNotNull() & F.col("user_tokenize").isNotNull())
                   .select("user_id", F.explode("user_tokenize").alias("word"))
                   .groupBy("word", "user_id").agg(F.count(F.lit(1)).alias("n")))
-    out = per_author.groupBy("word").agg(
+    return per_author.groupBy("word").agg(
         F.count(F.lit(1)).alias("n_authors"), F.sum("n").alias("n"))
-    return sort_report(out, "word")
 
 
 def state_daily_engagement(posts: DataFrame) -> DataFrame:

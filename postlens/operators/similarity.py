@@ -58,4 +58,4 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_words: in
     out = pairs.where(F.col("inter") * den >= F.col("union") * num).select(
         F.col("id_a").alias("tweet_id_a"), F.col("id_b").alias("tweet_id_b"),
         (F.col("inter") / F.col("union")).alias("similarity"))
-    return out.orderBy("tweet_id_a", "tweet_id_b")
+    return out

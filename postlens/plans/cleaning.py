@@ -40,7 +40,7 @@ def prepare_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenize_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every distinct export line's text and bio."""
     out = P.tokenize_lines(read_feed_posts(spark, tables_dir), read_stop_words(spark, tables_dir))
-    return run_report(spark, "tokenize_text", out, ["feed_id", "line_no"])
+    return run_report(spark, "tokenize_text", out)
 
 
 def dedup_feed_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def encode_token_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = read_posts(spark, tables_dir)
     write_clean_posts(posts, f"{out}/posts_csv")
     encoded = encode_clean_posts(posts).select("tweet_id", "tweet_tokenize", "user_tokenize")
-    return run_report(spark, "encode_token_lists", encoded, ["tweet_id"], out_dir=out)
+    return run_report(spark, "encode_token_lists", encoded, out_dir=out)
 
 
 def decode_token_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def decode_token_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_clean_posts(read_posts(spark, tables_dir), f"{out}/posts_csv")
     decoded = read_clean_posts(spark, f"{out}/posts_csv").select(
         "tweet_id", "tweet_tokenize", "user_tokenize")
-    return run_report(spark, "decode_token_lists", decoded, ["tweet_id"], out_dir=out)
+    return run_report(spark, "decode_token_lists", decoded, out_dir=out)
 
 
 def count_file_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def word_counts_by_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post-text word counts per export."""
     out = P.word_counts_by_feed(read_feed_posts(spark, tables_dir), read_feeds(spark, tables_dir),
                                 read_stop_words(spark, tables_dir))
-    return run_report(spark, "word_counts_by_feed", out, ["hashtag", "word"])
+    return run_report(spark, "word_counts_by_feed", out)
 
 
 

@@ -52,7 +52,7 @@ def refresh_engagement_job(spark: SparkSession, tables_dir: str,
                                      read_feeds(spark, tables_dir))
     version = write_version(spark, refreshed, table_dir)
     stored = spark.read.parquet(f"{table_dir}/v={version}")
-    return stored.select("tweet_id", "likes", "retweet_count", "updated").orderBy("tweet_id")
+    return stored.select("tweet_id", "likes", "retweet_count", "updated")
 
 
 def author_profiles_latest_job(spark: SparkSession, tables_dir: str,
@@ -64,7 +64,7 @@ def author_profiles_latest_job(spark: SparkSession, tables_dir: str,
     existing = read_latest(spark, table_dir)
     merged = updates if existing is None else M.upsert_by_key(existing, updates, "user_id")
     write_version(spark, merged, table_dir)
-    return read_latest(spark, table_dir).orderBy("user_id")
+    return read_latest(spark, table_dir)
 
 
 # ---------------------------------------------------------------- resumable preparation

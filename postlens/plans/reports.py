@@ -139,7 +139,7 @@ def place_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-author activity."""
     report = R.author_activity(read_posts(spark, tables_dir))
-    return run_report(spark, "author_activity", report, ["user_id"])
+    return run_report(spark, "author_activity", report)
 
 
 def posts_per_author_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,21 +164,21 @@ def likes_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bio_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bio word occurrences; writes ``word<TAB>count`` lines for the ranking job."""
     report = R.bio_word_counts(read_posts(spark, tables_dir))
-    return run_report(spark, "bio_word_counts", report, ["word"],
+    return run_report(spark, "bio_word_counts", report, None,
                       {"counts": lambda df, p: write_counts(df, "word", "n", p)})
 
 
 def tweet_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post-text word occurrences; writes ``word<TAB>count`` lines."""
     report = R.tweet_word_counts(read_posts(spark, tables_dir))
-    return run_report(spark, "tweet_word_counts", report, ["word"],
+    return run_report(spark, "tweet_word_counts", report, None,
                       {"counts": lambda df, p: write_counts(df, "word", "n", p)})
 
 
 def bio_word_authors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bio words by distinct authors."""
     report = R.bio_word_authors(read_posts(spark, tables_dir))
-    return run_report(spark, "bio_word_authors", report, ["word"])
+    return run_report(spark, "bio_word_authors", report)
 
 
 def geo_hotspot_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

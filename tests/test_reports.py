@@ -57,8 +57,9 @@ def test_keyed_reports(posts):
 
 
 def test_word_counts(posts):
-    assert rows(R.bio_word_counts(posts)) == [["News", 1], ["love", 2], ["news", 3], ["🌐", 1]]
-    assert rows(R.tweet_word_counts(posts)) == [["We", 1], ["café", 1], ["nt", 1], ["today", 2], ["vote", 3]]
+    assert sorted(rows(R.bio_word_counts(posts))) == [["News", 1], ["love", 2], ["news", 3], ["🌐", 1]]
+    assert sorted(rows(R.tweet_word_counts(posts))) == [["We", 1], ["café", 1], ["nt", 1], ["today", 2],
+                                                        ["vote", 3]]
 
 
 def test_rankings(posts):
