@@ -22,7 +22,7 @@ def data(spark):
     # Made-up lines: export 3 has none; line (1, 2) is loaded twice with
     # different likes; sources hold a no-break space and an ideographic space.
     rows = [
-        line(tweet_id=1, feed_id=1, line_no=2, source=" ", created_at=T0),
+        line(tweet_id=1, feed_id=1, line_no=2, source="\u00a0", created_at=T0),
         line(tweet_id=2, feed_id=1, line_no=3, source="\u3000 ", likes=1.0),
         line(tweet_id=2, feed_id=1, line_no=3, source="\u3000 ", likes=1.0),
         line(tweet_id=1, feed_id=2, line_no=2, source="x", likes=-1.0),
