@@ -62,3 +62,15 @@ def test_quarantine_and_passed_lines_partition_the_input(spark, odd_dir):
     failing_keys = {(r.feed_id, r.line_no) for r in validate_feed_rows(lines).collect()}
     assert failing_keys == {(r.feed_id, r.line_no) for r in failed.collect()}
     assert not failing_keys & {(r.feed_id, r.line_no) for r in passed.collect()}
+
+
+def test_resume_ignores_a_half_written_file(spark, odd_dir, scratch):
+    table = f"{scratch}/posts"
+    maintenance.prepare_by_export(spark, odd_dir, table, stop_after=1)
+    # A stop in the middle of the next file leaves uncommitted staging output behind.
+    leftover = read_feed_posts(spark, odd_dir).limit(5).select("tweet_id")
+    leftover.write.parquet(f"{table}/_staging/feed=2-interrupted")
+    final = maintenance.prepare_by_export(spark, odd_dir, table)
+    full = prepare_posts(read_feed_posts(spark, odd_dir), read_feeds(spark, odd_dir),
+                         read_stop_words(spark, odd_dir))
+    assert _same(final, full)
