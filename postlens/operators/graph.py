@@ -50,36 +50,58 @@ class _Iterations:
         return self.spark.read.parquet(path)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """(u, v) for every edge in both directions."""
+    return pairs.select("u", "v").unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _star(pairs: DataFrame, larger: bool) -> DataFrame:
+    """One star step over edges (u, v): each node ``u`` finds the smallest node
+    ``m`` among itself and its neighbours, and its larger (or its smaller)
+    neighbours are linked to ``m`` instead of ``u``.
+
+    The smallest neighbour comes from an aggregate that combines before the
+    shuffle, and is joined back to the edges, so a hub with many neighbours is
+    never gathered in one group and the planner may split its rows.
+    """
+    around = _both_ways(pairs) if larger else pairs
+    least = around.groupBy(F.col("u").alias("hub")).agg(F.min("v").alias("m"))
+    near = around.join(least, F.col("u") == F.col("hub")).select("u", "v", F.least("u", "m").alias("m"))
+    if larger:
+        out = near.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        out = near.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            near.select("u", F.col("m").alias("v")))
+    return out.where(F.col("u") != F.col("v")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
-    ``edges`` holds (src, dst) pairs, read as undirected.  Each round every
-    node takes the least label among itself and its neighbours, then jumps
-    to the label of its label, which roughly halves the rounds needed on
-    long chains; it stops when no label changes.
+    ``edges`` holds (src, dst) pairs, read as undirected; rows with a null end
+    are ignored.  Alternating star steps relink larger neighbours and then
+    smaller neighbours to the smallest node nearby, until every node hangs
+    directly from the smallest node of its component.  The number of edges
+    never grows, and a component of any size takes about log(size) rounds.
     """
-    spark = edges.sparkSession
-    store = _Iterations(spark, "connected_components")
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                              F.col("src").alias("dst")))
-    links_path = f"{store.base}/links"
-    both.where(F.col("src") != F.col("dst")).distinct().write.parquet(links_path)
-    links = spark.read.parquet(links_path)
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = store.write(nodes.select("node", F.col("node").alias("label"), F.lit(True).alias("changed")))
-    for _ in range(max_iterations):
-        offered = (links.join(labels.select(F.col("node").alias("src"), "label"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        step = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
-        labels = store.write(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")))
-        if labels.where(F.col("changed")).limit(1).count() == 0:
+    store = _Iterations(edges.sparkSession, "connected_components")
+    ends = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(
+        F.col("u").isNotNull() & F.col("v").isNotNull())
+    nodes_path = f"{store.base}/nodes"
+    _both_ways(ends).select(F.col("u").alias("node")).distinct().write.parquet(nodes_path)
+    # Each edge once, from its larger to its smaller end.
+    links = store.write(ends.where(F.col("u") != F.col("v"))
+                        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = state
+        links = store.write(_star(_star(links, larger=True), larger=False))
+    nodes = edges.sparkSession.read.parquet(nodes_path)
+    return nodes.join(links.select(F.col("u").alias("node"), "v"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("component"))
 
 
 def mention_components(lines: DataFrame, feeds: DataFrame) -> DataFrame:
