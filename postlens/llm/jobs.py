@@ -3,12 +3,24 @@ operator with production parameters and returns one row per input row."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.llm import simhash
+from postlens.llm import bpe, simhash
 from postlens.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with the word vocabulary and decoded again, as digests."""
+    return bpe.encode_digests(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
