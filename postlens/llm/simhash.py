@@ -32,7 +32,7 @@ SHINGLE_SEED = 42
 #: A cell with more entries is split into blocks that are compared pairwise.
 BLOCK_ROWS = 4096
 #: Fingerprints per cell that the depth of the search aims at.
-CELL_ROWS = 1000
+CELL_ROWS = 250
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -116,13 +116,18 @@ def _blocks(cells: DataFrame) -> DataFrame:
            .select("cell", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("cuts")))
     dealt = cells.join(big, "cell", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1))).withColumn(
         "own", F.pmod(F.xxhash64("print"), F.col("cuts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
-    spread = dealt.select("cell", "print", "home", "own", other.alias("other"))
-    down = spread.where(~F.col("home") | (F.col("other") >= F.col("own"))).select(
-        "cell", F.col("own").alias("i"), F.col("other").alias("j"), "print", F.lit(True).alias("down"))
-    across = spread.where("home").select(
-        "cell", F.col("other").alias("i"), F.col("own").alias("j"), "print", F.lit(False).alias("down"))
-    return down.unionByName(across)
+
+    def meet(i, j, down, across):
+        return F.struct(i.alias("i"), j.alias("j"), F.lit(down).alias("down"), F.lit(across).alias("across"))
+
+    own = F.col("own")
+    blocks = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda other: F.when(
+        ~F.col("home"), F.array(meet(own, other, True, False))).when(
+        other == own, F.array(meet(own, own, True, True))).when(
+        other < own, F.array(meet(other, own, False, True))).otherwise(
+        F.array(meet(own, other, True, False), meet(other, own, False, True))))
+    return dealt.select("cell", "print", F.explode(F.flatten(blocks)).alias("b")).select(
+        "cell", "b.i", "b.j", "print", "b.down", "b.across")
 
 
 def _link_block(down: np.ndarray, across: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -152,8 +157,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int, rows: int) -> DataFram
 
     def link(table: pa.Table) -> pa.Table:
         values = table.column("print").to_numpy().view(np.uint64)
-        down = table.column("down").to_numpy()
-        links = np.array(_link_block(values[down], values[~down], max_bits), dtype=np.uint64).reshape(-1, 2)
+        down, across = table.column("down").to_numpy(), table.column("across").to_numpy()
+        links = np.array(_link_block(values[down], values[across], max_bits), dtype=np.uint64).reshape(-1, 2)
         return pa.table({"src": links[:, 0].copy().view(np.int64), "dst": links[:, 1].copy().view(np.int64)})
 
     blocks = _blocks(_cells(prints, max_bits, depth))
