@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.llm import bpe, simhash
+from postlens.llm import bpe, simhash, token_files
 from postlens.sources.tables import read_table
 
 
@@ -24,3 +24,9 @@ def tokenizer_file(name: str) -> str:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded with the word vocabulary and decoded again, as digests."""
     return bpe.encode_digests(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's ids, with an end id after each, written as bit-plane files and read back."""
+    return token_files.store_tokens(read_table(spark, tables_dir, "documents"),
+                                    tokenizer_file("byte_bpe_50k.json"), end_id=2)
