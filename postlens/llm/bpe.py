@@ -16,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import json
 import unicodedata
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NO_MERGE = 1 << 60
+#: Longer words, in bytes, are merged with a heap: there a scan for each merge would take too long.
+SHORT_WORD = 400
 #: Words whose ids a worker keeps; older ones are encoded again when they return.
 KEPT_WORDS = 400_000
 #: Control characters that Python splits at but that are no white space in Unicode.
@@ -70,6 +74,8 @@ class WordBpe:
         parts = [self.byte_ids[b] for b in data]
         parts[-1] = self.last_byte_ids[data[-1]]
         rank_of = self.ranks.get
+        if len(parts) > SHORT_WORD:
+            return self._merge_long(parts)
         # ranks[i] is the rank of merging parts i and i + 1.
         ranks = [rank_of(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks:
@@ -85,6 +91,28 @@ class WordBpe:
                 ranks[i - 1] = rank_of((parts[i - 1], parts[i]), NO_MERGE)
         return parts
 
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same merges for a long word; boundaries are linked, ranks lie in a heap."""
+        rank_of, n = self.ranks.get, len(parts)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        waiting = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank_of(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            rank, i = heappop(waiting)
+            j = after[i]
+            # A deleted part is -1, so ranks of pairs that are gone never match.
+            if j == n or rank_of((parts[i], parts[j])) != rank:
+                continue
+            parts[i], parts[j] = self.merged[rank], -1
+            after[i] = after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for left in (before[i], i):
+                right = after[left] if left >= 0 else n
+                if right < n and (r := rank_of((parts[left], parts[right]))) is not None:
+                    heappush(waiting, (r, left))
+        return [p for p in parts if p >= 0]
+
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
         kept = self.kept
         if len(kept) >= KEPT_WORDS:
@@ -119,6 +147,12 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def word_bpe(path: str) -> WordBpe:
+    """The encoder of this process; tasks that share a worker share what it keeps."""
+    return WordBpe(path)
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """(doc_id, token_ids, decoded) for every row; a null text counts as empty.
@@ -146,7 +180,7 @@ def _encoded(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, s
     types = [kinds[field.split(" ")[1]] for field in schema.split(", ")]
 
     def run(batches):
-        bpe = WordBpe(tokenizer_file)
+        bpe = word_bpe(tokenizer_file)
         for batch in batches:
             rows = []
             for text in batch.column(1):

@@ -5,12 +5,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postlens.llm import bpe, simhash, token_files
+from postlens.llm import bpe, language_id, simhash, token_files, warc
 from postlens.sources.tables import read_table
 
 
+def fold(folds: int, held_out: int) -> Column:
+    """Whether a document belongs to fold ``held_out`` of ``folds``, by the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
@@ -30,3 +36,13 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's ids, with an end id after each, written as bit-plane files and read back."""
     return token_files.store_tokens(read_table(spark, tables_dir, "documents"),
                                     tokenizer_file("byte_bpe_50k.json"), end_id=2)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to ZIP-packaged WARC archives and read back."""
+    return warc.archive_round_trip(read_table(spark, tables_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones."""
+    return language_id.identify(read_table(spark, tables_dir, "documents"), fold(3, 1))

@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -100,6 +101,12 @@ class PieceEncoder:
         return self.kept
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of this process; tasks that share a worker share what it keeps."""
+    return PieceEncoder(path)
+
+
 class PlaneWriter:
     """Writes one file; ids arrive document by document."""
 
@@ -183,7 +190,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
                .select(F.spark_partition_id().alias("part"), "doc_id", "text"))
 
     def run(batches):
-        encoder, end = PieceEncoder(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = piece_encoder(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
         writer, part, done = None, 0, []
         for batch in batches:
             for part, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
