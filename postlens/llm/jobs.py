@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import bpe, language_id, simhash, token_files, warc
+from postlens.llm import bpe, language_id, ngram_lm, simhash, token_files, warc
 from postlens.sources.tables import read_table
 
 
@@ -46,3 +46,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learnt from two thirds of the labelled ones."""
     return language_id.identify(read_table(spark, tables_dir, "documents"), fold(3, 1))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document under a model of six sevenths of them."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), fold(7, 2)
+    return ngram_lm.score(docs, ngram_lm.train(docs.where(~held_out)), held_out=held_out)
