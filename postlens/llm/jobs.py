@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import bpe, language_id, ngram_lm, simhash, token_files, warc
+from postlens.llm import bpe, decontaminate, language_id, ngram_lm, pii, simhash, token_files, warc
 from postlens.sources.tables import read_table
 
 
@@ -52,3 +52,17 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log-probability of every document under a model of six sevenths of them."""
     docs, held_out = read_table(spark, tables_dir, "documents"), fold(7, 2)
     return ngram_lm.score(docs, ngram_lm.train(docs.where(~held_out)), held_out=held_out)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    items = decontaminate.benchmark_items(read_table(spark, tables_dir, "benchmark"))
+    return decontaminate.contaminated(read_table(spark, tables_dir, "documents"), items)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The places of personal data in every document, and how many the patterns find."""
+    found = pii.find_personal_data(read_table(spark, tables_dir, "documents"))
+    counts = [F.size(pii.of_kind(F.col("base"), k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        pii.listed(F.col("spans")).alias("spans"))

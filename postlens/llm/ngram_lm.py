@@ -36,8 +36,9 @@ from postlens.session import run_dir
 
 #: Words hold no white space, so these hashes stand for the bounds of a text alone.
 START, END = xxhash.xxh64_intdigest(b" "), xxhash.xxh64_intdigest(b"\n")
-#: A task counts so many tokens before it sends them on.
-FLUSH_TOKENS = 6_000_000
+#: A task counts so many tokens before it sends them on, and scores so many at once.
+COUNTED_TOKENS = 4_000_000
+SCORED_TOKENS = 500_000
 #: Characters of text for each slice of the key space; there are at least 64 slices.
 SLICE_CHARS = 50_000_000
 #: Odd multiplier that spreads pair keys; its inverse takes a key back.
@@ -96,8 +97,8 @@ def hash_text(text: bytes | None) -> list[int]:
 
 
 def _texts(column: pa.Array):
-    """Hashed texts of a batch in groups of at most about ``FLUSH_TOKENS`` tokens:
-    (all hashes, where each text begins)."""
+    """Hashed texts of a batch in groups of about ``SCORED_TOKENS`` tokens, whole
+    texts each: (all hashes, where each text begins)."""
     group, starts = [], []
     size = 0
     for text in column.cast(pa.binary()):
@@ -105,7 +106,7 @@ def _texts(column: pa.Array):
         group.append(hashes)
         starts.append(size)
         size += len(hashes)
-        if size >= FLUSH_TOKENS:
+        if size >= SCORED_TOKENS:
             yield np.concatenate(group), np.array(starts)
             group, starts, size = [], [], 0
     if group:
@@ -119,7 +120,7 @@ def _gathered(batches):
         for hashes, _ in _texts(batch.column(0)):
             waiting.append(hashes)
             size += len(hashes)
-            if size >= FLUSH_TOKENS:
+            if size >= COUNTED_TOKENS:
                 yield np.concatenate(waiting)
                 waiting, size = [], 0
     if waiting:
