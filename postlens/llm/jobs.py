@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import bpe, decontaminate, language_id, ngram_lm, pii, simhash, token_files, warc
+from postlens.llm import bpe, decontaminate, imatch, language_id, ngram_lm, pii, simhash, token_files, url_trust, warc
 from postlens.sources.tables import read_table
 
 
@@ -21,6 +21,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
 
+#: Rules that hold before the link graph is asked.
+URL_RULES = [
+    url_trust.Rule("block", "net", "/"),
+    url_trust.Rule("allow", "example.net", "/en/"),
+    url_trust.Rule("block", "example.com", "/de/"),
+    url_trust.Rule("allow", "org", "/fr/"),
+]
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -66,3 +74,13 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(pii.of_kind(F.col("base"), k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                         pii.listed(F.col("spans")).alias("spans"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page is allowed or blocked, by rule or by the links of its host."""
+    return url_trust.judge_pages(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The I-Match fingerprint of every document beside that of an edited form and of the next document."""
+    return imatch.compare_with_edited(read_table(spark, tables_dir, "documents"))

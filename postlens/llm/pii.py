@@ -187,6 +187,34 @@ def train(counts: list[dict]) -> dict[str, dict]:
     return weights
 
 
+FEATURES = (*LABELERS, "kind", "digits", "marks")
+
+
+def train_on(found: DataFrame) -> dict[str, dict]:
+    """Classifier weights from all ``candidates`` of the corpus."""
+    counts = (found.select(F.explode("candidates").alias("c")).groupBy(*(F.col(f"c.{x}").alias(x) for x in FEATURES))
+              .agg(F.count(F.lit(1)).alias("n")))
+    return train([r.asDict() for r in counts.collect()])
+
+
+def all_spans(weights: dict[str, dict], min_probability: float) -> Column:
+    """The ``base`` spans and those ``candidates`` that the classifier takes for
+    personal data with at least ``min_probability``, by kind and start."""
+
+    def odds(c: Column) -> Column:
+        total = F.lit(weights[""][None])
+        for name in FEATURES:
+            for value, weight in weights[name].items():
+                total = total + F.when(c[name] == value, weight).otherwise(0.0)
+        return total
+
+    floor = math.log(min_probability / (1 - min_probability))
+    added = F.transform(F.filter("candidates", lambda c: odds(c) >= floor),
+                        lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
+    both = F.concat("base", F.coalesce(added, F.array().cast(SPANS)))
+    return F.concat(*(F.array_sort(of_kind(both, k)) for k in KINDS))
+
+
 def find_personal_data(docs: DataFrame, min_probability: float = 0.9, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """(doc_id, base, spans) for every row: arrays of (kind, start, end) in code points,
@@ -201,24 +229,20 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.9, id_col: st
     path = run_dir(spark, "personal_data")
     candidates(base_spans(source)).drop("text").write.parquet(path)
     found = spark.read.parquet(path)
-    names = [*LABELERS, "kind", "digits", "marks"]
-    counts = (found.select(F.explode("candidates").alias("c")).groupBy(*(F.col(f"c.{x}").alias(x) for x in names))
-              .agg(F.count(F.lit(1)).alias("n")))
-    weights = train([r.asDict() for r in counts.collect()])
+    return found.select("doc_id", "base", all_spans(train_on(found), min_probability).alias("spans"))
 
-    def odds(c: Column) -> Column:
-        total = F.lit(weights[""][None])
-        for name in names:
-            for value, weight in weights[name].items():
-                total = total + F.when(c[name] == value, weight).otherwise(0.0)
-        return total
 
-    floor = math.log(min_probability / (1 - min_probability))
-    added = F.transform(F.filter("candidates", lambda c: odds(c) >= floor),
-                        lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
-    both = F.concat("base", F.coalesce(added, F.array().cast(SPANS)))
-    by_kind = F.concat(*(F.array_sort(of_kind(both, k)) for k in KINDS))
-    return found.select("doc_id", "base", by_kind.alias("spans"))
+def mask_documents(docs: DataFrame, min_probability: float = 0.9, text_col: str = "text") -> DataFrame:
+    """``docs`` with personal data in their texts masked; null texts stay null.
+
+    The texts are searched twice, to train and to mask, rather than moved to join
+    them with what was found.
+    """
+    source = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).cast("string").alias("text"))
+    found = candidates(base_spans(source))
+    spans = found.withColumn("spans", all_spans(train_on(found), min_probability))
+    return spans.withColumn("text", masked(F.col("text"), F.col("spans"))).select(
+        *(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def listed(spans: Column) -> Column:
