@@ -153,8 +153,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                           F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling")).first()
         dangling = stats.dangling or 0.0
         if stats.delta < tol:
-            break
-    return ranks.select("node", "score")
+            return ranks.select("node", "score")
+    raise RuntimeError(f"scores still change by {stats.delta} after {max_iterations} rounds")
 
 
 def mention_rank(lines: DataFrame, feeds: DataFrame) -> DataFrame:

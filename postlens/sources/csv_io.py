@@ -40,7 +40,7 @@ def _convert(name: str):
     """Expression turning a text field into its declared type."""
     c = F.col(name)
     t = COLUMN_TYPES[name].simpleString()
-    if name == "tweet_id":
+    if name in ("tweet_id", "user_id"):
         return to_post_id(c).alias(name)
     if t.startswith("array"):
         return decode_tokens(c).alias(name)
@@ -107,7 +107,7 @@ def read_clean_posts(spark: SparkSession, path: str, multi_line: bool = True) ->
     """Read the headerless 18-field clean CSV with its declared schema; commas
     inside quoted fields do not split, printed token lists become arrays."""
     raw = (spark.read.schema(_string_schema(CLEAN_COLUMNS))
-           .options(header=False, escape='"', multiLine=multi_line, mode="PERMISSIVE",
+           .options(header=False, escape='"', multiLine=multi_line, lineSep="\n", mode="PERMISSIVE",
                     nullValue=_READ_NULL)
            .csv(path))
     return raw.select(*[_convert(c) for c in CLEAN_COLUMNS])
@@ -124,7 +124,7 @@ def write_counts(df: DataFrame, key: str, value: str, path: str,
 def read_counts(spark: SparkSession, path: str, key: str = "key", value: str = "n") -> DataFrame:
     """Read ``key<TAB>count`` lines; a key read back as null or empty is ''."""
     df = (spark.read.schema(f"`{key}` string, `{value}` bigint")
-          .options(sep="\t", header=False, escape='"', multiLine=True, mode="FAILFAST",
+          .options(sep="\t", header=False, escape='"', multiLine=True, lineSep="\n", mode="FAILFAST",
                    nullValue=_READ_NULL)
           .csv(path))
     return df.select(F.coalesce(F.col(key), F.lit("")).alias(key), F.col(value))

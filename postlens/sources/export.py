@@ -33,7 +33,7 @@ def json_array(df: DataFrame, order_by: str, fields: list[str]) -> DataFrame:
     one array.
     """
     records = df.select(F.struct(F.col(order_by).alias("o"),
-                                 F.to_json(F.struct(*fields)).alias("j")).alias("r"))
+                                 F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("j")).alias("r"))
     gathered = records.agg(F.sort_array(F.collect_list("r")).alias("rs"))
     return gathered.select(F.concat(F.lit("["), F.array_join(F.transform("rs", lambda r: r["j"]), ","),
                                     F.lit("]")).alias("value"))

@@ -22,6 +22,11 @@ from postlens.streaming.arrivals import first_arrivals, latest_changes, read_exp
 from postlens.streaming.sinks import read_batches, read_current, run_stream, write_batch
 
 
+#: Spark joins posts that lie exactly one gap apart; sessions end after 30 quiet
+#: minutes, so the gap is a microsecond shorter.
+SESSION_GAP = "1799999999 microseconds"
+
+
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
     """A child session (same cluster, own SQL settings) for one streaming job.
 
@@ -124,10 +129,10 @@ def stream_author_sessions(spark: SparkSession, source_dir: str, tables_dir: str
     firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir),
                             ["user_id", "created_at"])
     sessions = (firsts.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-                .groupBy("user_id", F.session_window("created_at", "30 minutes").alias("s"))
+                .groupBy("user_id", F.session_window("created_at", SESSION_GAP).alias("s"))
                 .agg(F.count(F.lit(1)).alias("n_posts"))
                 .select("user_id", F.col("s.start").alias("session_start"),
-                        F.col("s.end").alias("session_end"), "n_posts"))
+                        (F.col("s.end") + F.expr("INTERVAL '0.000001' SECOND")).alias("session_end"), "n_posts"))
     sink = f"{out_dir}/sessions"
     run_stream(sessions, out_dir, "complete", lambda df, bid: write_batch(df, sink, bid))
     rows = read_batches(spark, sink, "user_id bigint, session_start timestamp_ntz, "

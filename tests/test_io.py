@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators.prepare import dedup_posts, tokenize_lines
+from postlens.sources.export import json_array
 from tests.oracle import same_rows
 from postlens.sources.csv_io import (read_clean_posts, read_counts, read_raw_posts,
                                      write_clean_posts, write_counts, write_raw_posts)
@@ -92,3 +93,20 @@ def test_prepare_from_csv_exports_equals_prepare_from_table(spark, odd_dir, scra
     got = prepare_posts_from_exports(spark, exports, odd_dir, os.path.join(scratch, "out"))
     exp = prepare_posts(lines, feeds, read_stop_words(spark, odd_dir))
     assert same_rows(got.select(*CLEAN_COLUMNS), exp.select(*CLEAN_COLUMNS))
+
+
+def test_carriage_return_in_the_first_key_survives(spark, scratch):
+    rows = [("a\rb", 1), ("c\r\nd", 2), ("e", 3)]
+    write_counts(spark.createDataFrame(rows, "key string, n long").coalesce(1), "key", "n", f"{scratch}/counts")
+    assert sorted(tuple(r) for r in read_counts(spark, f"{scratch}/counts").collect()) == rows
+
+
+def test_null_text_stays_in_the_json_array(spark):
+    df = spark.createDataFrame([(1, None, 5)], "rank int, tweet string, likes int")
+    assert json_array(df, "rank", ["tweet", "likes"]).first()[0] == '[{"tweet":null,"likes":5}]'
+
+
+def test_author_ids_written_as_floats_are_kept(spark, scratch):
+    with open(f"{scratch}/feed.csv", "w") as f:
+        f.write("tweet_id,tweet,user_id\n1,made up,360666534.0\n")
+    assert read_raw_posts(spark, f"{scratch}/feed.csv").first().user_id == 360666534
