@@ -71,14 +71,16 @@ def features(text: str | None) -> np.ndarray | None:
 
 def fit_svm(x: np.ndarray, positive: np.ndarray, regular: float = 1e-4, steps: int = 300) -> np.ndarray:
     """Weights (the last one is the offset) of a linear support vector machine with
-    squared hinge loss; both classes weigh the same however many rows they have."""
+    squared hinge loss; both classes weigh the same however many rows they have.
+    With a matrix for ``positive``, one machine is fitted for each of its columns."""
     x = np.hstack([x, np.ones((len(x), 1), dtype=np.float32)])
-    y = np.where(positive, 1.0, -1.0)
-    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
-    w = ahead = np.zeros(x.shape[1])
+    y = np.where(positive, 1, -1).astype(np.float32)
+    share = np.where(positive, 0.5 / np.maximum(1, positive.sum(axis=0)),
+                     0.5 / np.maximum(1, (~positive).sum(axis=0))).astype(np.float32)
+    w = ahead = np.zeros((x.shape[1], *positive.shape[1:]), dtype=np.float32)
     for step in range(steps):  # accelerated gradient descent; rows have norm sqrt(2)
         gap = np.maximum(0, 1 - y * (x @ ahead))
-        slope = regular * ahead - 2 * (share * gap * y) @ x
+        slope = regular * ahead - 2 * (x.T @ (share * gap * y))
         before, w = w, ahead - slope / (4 + regular)
         ahead = w + step / (step + 3) * (w - before)
     return w
@@ -98,12 +100,12 @@ class LanguageModel:
             self.members.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
         self.families = sorted(self.members)
         family = np.array([FAMILY_OF.get(lang, lang) for lang in langs], dtype=object)
-        self.of_family = np.array([fit_svm(x, family == f) for f in self.families], dtype=np.float32)
+        self.of_family = fit_svm(x, np.array([family == f for f in self.families]).T).T
         self.of_pair = {}
         for members in self.members.values():
             for a, b in combinations(members, 2):
                 rows = (labels == a) | (labels == b)
-                self.of_pair[a, b] = fit_svm(x[rows], labels[rows] == a).astype(np.float32)
+                self.of_pair[a, b] = fit_svm(x[rows], labels[rows] == a)
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The language of each row and its score from 0 to 1: the chance of the
