@@ -26,19 +26,13 @@ from postlens.functions.columns import text_or_empty
 # 7. Empty tokens and stop words are dropped.
 #
 # Single-character rules use translate, which is cheaper than a regular
-# expression.  Rules 2-4 run as one regular-expression pass: rule 4 runs after
-# rules 2 and 3 have put spaces around curly quotes and in place of colons
-# and commas not followed by a digit, so in a single pass over the text its
-# look-ahead also accepts those characters.  Extra spaces do not change the
-# split.
+# expression; rules 2 and 3 share one pass.  Rule 4 only puts a space before the
+# suffix: what follows a period stays joined to it ("don't.Next" -> "do ntNext").
 SEPARATOR_CHARS = ';@#$%&?!*()[]{}<>"'
 SEPARATOR_RUNS = r"\.{2,}|--"
 CURLY_QUOTES = "«»“”‘’„"
-RULES_2_TO_4 = (
-    r"(?i)(n't|'(?:s|m|d|ll|re|ve))(?=[\t-\r ." + CURLY_QUOTES + r"]|[:,](?![0-9])|\z)"
-    r"|([" + CURLY_QUOTES + r"])"
-    r"|[:,](?![0-9])"
-)
+QUOTES_AND_COMMAS = r"([" + CURLY_QUOTES + r"])|[:,](?![0-9])"
+CONTRACTION = r"(?i)(n't|'(?:s|m|d|ll|re|ve))(?=[\t-\r .]|\z)"
 PUNCTUATION_CHARS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 WHITESPACE = r"[\t-\r\p{Z}]+"
 
@@ -59,7 +53,8 @@ def split_words(c: Column) -> Column:
     t = text_or_empty(c)
     t = F.translate(t, SEPARATOR_CHARS, " " * len(SEPARATOR_CHARS))
     t = F.regexp_replace(t, SEPARATOR_RUNS, " ")
-    t = F.regexp_replace(t, RULES_2_TO_4, " $1$2 ")
+    t = F.regexp_replace(t, QUOTES_AND_COMMAS, " $1 ")
+    t = F.regexp_replace(t, CONTRACTION, " $1")
     t = strip_punctuation(t)
     return F.split(t, WHITESPACE)
 

@@ -14,14 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.text import split_words, tokenize
+from postlens.functions.text import tokenize
 from postlens.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from postlens.session import broadcast_if_small
 
-# Above this many stop words the list is applied with a join instead of an
-# inline set literal.
-MAX_INLINE_STOP_WORDS = 50_000
-
 MERGE_ORDER = ["feed_rank", "file_path", "line_no"]
 
 
@@ -80,42 +76,20 @@ def first_lines(lines: DataFrame, feeds: DataFrame, columns: list[str]) -> DataF
 
 # ---------------------------------------------------------------- stop words and tokens
 
-def stop_word_list(stop_words: DataFrame, lang: str = "en",
-                   max_words: int = MAX_INLINE_STOP_WORDS) -> list[str] | None:
-    """The exact stop words of one language, or None when the list is too
-    large to inline (callers then use :func:`tokenize_with_join`)."""
-    words = stop_words.where(F.col("lang") == lang).select("word").distinct()
-    rows = words.limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        return None
-    return sorted(r.word for r in rows if r.word is not None)
-
-
-def tokenize_with_join(df: DataFrame, key: list[str], text_col: str, out_col: str,
-                       stop_words: DataFrame, lang: str = "en") -> DataFrame:
-    """Tokenize with a stop list too large to inline: explode positions,
-    anti-join the stop words, and gather each row's tokens back in order."""
-    stop = stop_words.where(F.col("lang") == lang).select(F.col("word").alias("_w")).distinct()
-    words = (df.select(*key, F.posexplode(split_words(F.col(text_col))).alias("_pos", "_w"))
-             .where(F.col("_w") != ""))
-    kept = words.join(stop, "_w", "left_anti")
-    gathered = kept.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_w"))).alias("_t"))
-    gathered = gathered.select(*key, F.transform("_t", lambda s: s["_w"]).alias(out_col))
-    out = df.join(gathered, key, "left")
-    return out.withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
-
-
-def add_tokens(df: DataFrame, columns: dict[str, str], stop_words: DataFrame,
-               key: list[str], lang: str = "en") -> DataFrame:
+def stop_word_list(stop_words: DataFrame, lang: str = "en") -> list[str]:
+    """The exact stop words of one language.
+
+    They become part of the query plan as a set; a list has at most as many words
+    as the language has, whatever the number of posts.
+    """
+    words = stop_words.where((F.col("lang") == lang) & F.col("word").isNotNull()).select("word").distinct()
+    return sorted(r.word for r in words.collect())
+
+
+def add_tokens(df: DataFrame, columns: dict[str, str], stop_words: DataFrame, lang: str = "en") -> DataFrame:
     """Add token-list columns ``{out_col: text_col}`` under the tokenizer rules."""
     words = stop_word_list(stop_words, lang)
-    for out_col, text_col in columns.items():
-        if words is not None:
-            df = df.withColumn(out_col, tokenize(text_col, words))
-        else:
-            df = tokenize_with_join(df, key, text_col, out_col, stop_words, lang)
-    return df
+    return df.withColumns({out_col: tokenize(text_col, words) for out_col, text_col in columns.items()})
 
 
 def tokenize_lines(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -123,7 +97,7 @@ def tokenize_lines(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     distinct = lines.select("feed_id", "line_no", "tweet", "user_description") \
         .dropDuplicates(["feed_id", "line_no"])
     out = add_tokens(distinct, {"tweet_tokens": "tweet", "bio_tokens": "user_description"},
-                     stop_words, ["feed_id", "line_no"])
+                     stop_words)
     return out.select("feed_id", "line_no", "tweet_tokens", "bio_tokens")
 
 
@@ -137,7 +111,7 @@ def prepare_posts(lines: DataFrame, feeds: DataFrame, stop_words: DataFrame) ->
     of each post, tokenize post text and bio, project 18 columns."""
     first = dedup_posts(lines, feeds)
     tokens = add_tokens(first, {"tweet_tokenize": "tweet", "user_tokenize": "user_description"},
-                        stop_words, ["tweet_id", "feed_id", "line_no"])
+                        stop_words)
     return project_clean_columns(tokens)
 
 

@@ -75,12 +75,13 @@ def _pairs(ids: Column) -> Column:
                                    lambda b: F.struct(a.alias("a"), b.alias("b")))))
 
 
-def feed_overlap(lines: DataFrame, feeds: DataFrame, max_feeds: int = 10_000) -> DataFrame:
+def feed_overlap(lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """Distinct posts shared by each unordered pair of exports (0 when none).
 
     Each post's set of exports is gathered on the post id (at most one entry
-    per export), and pairs are formed inside that small set.  The list of all
-    export pairs comes from the export table, whose size is checked first.
+    per export), and pairs are formed inside that small set.  The report has a
+    row for every pair of exports; these are laid out by many tasks, each
+    pairing its share of the exports with the later ones.
     """
     per_post = (lines.where(F.col("tweet_id").isNotNull())
                 .select("tweet_id", "feed_id").distinct()
@@ -88,11 +89,10 @@ def feed_overlap(lines: DataFrame, feeds: DataFrame, max_feeds: int = 10_000) ->
     shared = (per_post.select(F.explode(_pairs(F.col("ids"))).alias("p"))
               .groupBy(F.col("p.a").alias("feed_a"), F.col("p.b").alias("feed_b"))
               .agg(F.count(F.lit(1)).alias("n_shared")))
-    if feeds.limit(max_feeds + 1).count() > max_feeds:
-        raise ValueError(f"more than {max_feeds} exports; pairwise overlap is not reported")
     all_ids = feeds.agg(F.array_sort(F.collect_set("feed_id")).alias("ids"))
-    all_pairs = all_ids.select(F.explode(_pairs(F.col("ids"))).alias("p")).select(
-        F.col("p.a").alias("feed_a"), F.col("p.b").alias("feed_b"))
+    later = all_ids.select("ids", F.posexplode("ids").alias("at", "feed_a")).select(
+        "feed_a", F.slice("ids", F.col("at") + 2, F.size("ids")).alias("later"))
+    all_pairs = later.repartition("feed_a").select("feed_a", F.explode("later").alias("feed_b"))
     out = all_pairs.join(shared, ["feed_a", "feed_b"], "left").select(
         "feed_a", "feed_b", F.coalesce("n_shared", F.lit(0).cast("long")).alias("n_shared"))
     return out.orderBy("feed_a", "feed_b")

@@ -194,3 +194,16 @@ WITH m AS (SELECT DISTINCT tweet_id, unnest({_MENTIONS}) AS handle
            FROM ({_FIRST_LINES}))
 SELECT a.handle AS handle_a, b.handle AS handle_b, count(*) AS n_posts
 FROM m a JOIN m b ON a.tweet_id = b.tweet_id AND a.handle < b.handle GROUP BY 1, 2"""
+
+HASHTAG_FIRST_SEEN_SQL = f"""
+SELECT hashtag, created_at AS first_at, tweet_id AS first_tweet_id, user_id AS first_user_id,
+       user_screen_name AS first_screen_name
+FROM (SELECT *, unnest({_HASHTAGS}) AS hashtag FROM ({_FIRST_LINES}))
+QUALIFY row_number() OVER (PARTITION BY hashtag ORDER BY created_at NULLS LAST, tweet_id) = 1"""
+
+BIO_HASHTAG_USAGE_SQL = f"""
+WITH current AS (
+  SELECT user_id, user_description AS tweet FROM author_profiles WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id
+                             ORDER BY collected_at DESC NULLS LAST, profile_id DESC NULLS LAST) = 1)
+SELECT hashtag, count(*) AS n_authors FROM (SELECT unnest({_HASHTAGS}) AS hashtag FROM current) GROUP BY 1"""

@@ -8,14 +8,12 @@ of a day, and only those are ordered to find the cumulative position.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import post_day, to_count
-from postlens.session import ship_package
 
 
 def _daily_likes(posts: DataFrame) -> DataFrame:
@@ -69,49 +67,20 @@ def approx_distinct_words(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     return one("tweet_tokenize").unionByName(one("user_tokenize"))
 
 
-def _local_heavy_words(counters: int):
-    """Per partition: exact local word counts, keeping only words whose local
-    count exceeds the partition's size / ``counters`` (at most ``counters``
-    words per partition).  A dropped word loses less than size/counters
-    occurrences there, so over all partitions its count is short by less
-    than N / counters."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for b in batches:
-            total += len(b)
-            vc = b["word"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
-            return
-        keep = counts[counts * counters > total]
-        yield pd.DataFrame({"word": keep.index.astype(object), "c": keep.values.astype("int64")})
-
-    return run
-
-
-def approx_top_bio_words(posts: DataFrame, support: float = 0.005, counters: int = 1000) -> DataFrame:
-    """Frequent bio words (count >= ``support`` x all occurrences) with
-    their counts, in memory bounded by ``counters`` words per task.
-
-    Pass 1 keeps per partition only locally heavy words; summed over
-    partitions every word with count n is seen with at least
-    n - N/counters, so all words at the support threshold survive a cut at
-    (support - 1/counters) x N, and at most 1/(support - 1/counters) words
-    do.  Pass 2 counts exactly the occurrences of those few candidates
-    (a list of proven size, broadcast) and reports the candidates whose
-    count reaches the midpoint between half the support and the support.
+def approx_top_bio_words(posts: DataFrame, support: float = 0.005, counters: int = 250_000) -> DataFrame:
+    """Frequent bio words (count >= ``support`` x all occurrences) with their
+    estimated counts, in one pass and bounded memory.
+
+    A frequent-items sketch of ``counters`` words is kept per task and merged.  Its
+    counts are off by at most 3.5 / ``counters`` of all occurrences, which at half
+    the support is under 1% of a word's count.  Words are reported from three
+    quarters of the support on.
     """
-    ship_package(posts.sparkSession)
     words = posts.select(F.explode("user_tokenize").alias("word")).where(F.col("word").isNotNull())
-    total = words.count()
-    if total == 0:
-        return posts.sparkSession.createDataFrame([], "word string, n_est double")
-    heavy = words.mapInPandas(_local_heavy_words(counters), "word string, c long")
-    cut = (support - 1.0 / counters) * total
-    candidates = heavy.groupBy("word").agg(F.sum("c").alias("c")).where(F.col("c") >= cut)
-    cand = F.broadcast(candidates.select("word"))
-    exact = words.join(cand, "word", "left_semi").groupBy("word").agg(
-        F.count(F.lit(1)).cast("double").alias("n_est"))
-    return exact.where(F.col("n_est") >= 0.75 * support * total).orderBy(F.col("n_est").desc(), "word")
+    most = math.ceil(2 / support)
+    sketch = words.agg(F.count(F.lit(1)).alias("total"),
+                       F.expr(f"approx_top_k(word, {most}, {counters})").alias("top"))
+    found = sketch.select("total", F.explode("top").alias("t")).select(
+        "total", F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("n_est"))
+    return found.where(F.col("n_est") >= 0.75 * support * F.col("total")).select("word", "n_est").orderBy(
+        F.col("n_est").desc(), "word")

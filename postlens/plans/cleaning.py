@@ -10,7 +10,7 @@ from postlens.operators import reports as R
 from postlens.plans.common import run_report
 from postlens.session import path_exists, run_dir
 from postlens.sources.csv_io import (encode_clean_posts, read_clean_posts, read_counts, read_exports,
-                                     write_clean_posts, write_counts, write_raw_posts)
+                                     write_clean_posts, write_counts, write_merged_posts)
 from postlens.sources.tables import read_feed_posts, read_feeds, read_posts, read_stop_words
 
 
@@ -51,13 +51,14 @@ def dedup_feed_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_feed_exports_job(spark: SparkSession, tables_dir: str, append: bool = False,
                            out_dir: str | None = None) -> DataFrame:
-    """Every export line with its export's rank; also written as one merged
-    headered CSV (appended to only when ``append`` is set)."""
+    """Every export line with its export's rank, as a table and as one merged CSV
+    with a single header.  Both are added to if ``append`` is set; without it a run
+    into a folder that holds them fails and changes nothing."""
     out = out_dir or run_dir(spark, "merge_feed_exports")
     merged = P.merge_feeds(read_feed_posts(spark, tables_dir), read_feeds(spark, tables_dir))
-    back = run_report(spark, "merge_feed_exports", merged, out_dir=f"{out}/table")
-    write_raw_posts(back, f"{out}/merged_csv", "append" if append else "errorifexists")
-    return back
+    write_merged_posts(merged, f"{out}/merged_csv", append)
+    merged.write.mode("append" if append else "errorifexists").parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
 
 
 def encode_token_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +96,6 @@ def word_counts_by_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-
 def prepare_posts_from_exports(spark: SparkSession, exports_dir: str, tables_dir: str,
                                out_dir: str, overwrite: bool = False) -> DataFrame:
     """The clean table straight from the CSV export files listed in the

@@ -16,8 +16,6 @@ from postlens.session import run_dir
 from postlens.sources.tables import read_feed_posts, read_feeds, read_posts, read_stop_words
 from postlens.sources.versioned import (commit_rename, list_dir, read_latest, write_version)
 
-MAX_EXPORTS = 100_000
-
 
 def _stored_posts(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
     """The stored clean table, seeded from the post table on first use."""
@@ -75,8 +73,6 @@ UNLISTED = "unlisted"
 def _export_steps(spark: SparkSession, tables_dir: str) -> list[tuple[str, int | None]]:
     """Export files in merge order, then one step for lines of unlisted exports."""
     feeds = read_feeds(spark, tables_dir)
-    if feeds.limit(MAX_EXPORTS + 1).count() > MAX_EXPORTS:
-        raise ValueError(f"more than {MAX_EXPORTS} export files")
     rows = feeds.select("feed_id", "feed_rank", "file_path").orderBy(
         F.col("feed_rank").asc_nulls_last(), F.col("file_path").asc_nulls_last(), "feed_id").collect()
     return [(f"feed={r.feed_id}", r.feed_id) for r in rows] + [(UNLISTED, None)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from postlens.functions.columns import to_post_id
 from postlens.functions.text import decode_tokens, encode_tokens
 from postlens.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, COLUMN_TYPES
-from postlens.session import broadcast_if_small
+from postlens.session import broadcast_if_small, path_exists
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -90,6 +90,25 @@ def write_raw_posts(raw: DataFrame, path: str, mode: str = "errorifexists") -> N
     raw.write.mode(mode).options(header=True, **_WRITE_OPTIONS).csv(path)
 
 
+def write_merged_posts(raw: DataFrame, path: str, append: bool = False) -> None:
+    """Write export lines as one merged CSV with a single header: the part files,
+    joined in order of name, are a valid CSV file.
+
+    An existing merged CSV is added to if ``append`` is set, else the call fails.
+    """
+    exists = path_exists(raw.sparkSession, path)
+    if exists and not append:
+        raise FileExistsError(f"{path} exists; pass append=True to add to it")
+    # The header is the first partition and so the first part file; when adding
+    # lines that partition is empty, which keeps them behind the header.
+    first = raw.sparkSession.range(1, numPartitions=1).where(F.col("id") < (0 if exists else 1))
+    header = first.select(*[F.lit(c).alias(c) for c in raw.columns])
+    lines = raw.select(*[
+        (F.date_format(c, TIMESTAMP_FORMAT) if t.startswith("timestamp") else F.col(c).cast("string")).alias(c)
+        for c, t in raw.dtypes])
+    header.unionByName(lines).write.mode("append").options(header=False, **_WRITE_OPTIONS).csv(path)
+
+
 def encode_clean_posts(posts: DataFrame) -> DataFrame:
     """The clean table with token lists in their printed ``['a', 'b']`` form."""
     cols = [encode_tokens(c).alias(c) if c.endswith("_tokenize") else F.col(c)
@@ -130,18 +149,15 @@ def read_counts(spark: SparkSession, path: str, key: str = "key", value: str = "
     return df.select(F.coalesce(F.col(key), F.lit("")).alias(key), F.col(value))
 
 
-def read_exports(spark: SparkSession, exports_dir: str, feeds: DataFrame,
-                 max_exports: int = 100_000) -> DataFrame:
+def read_exports(spark: SparkSession, exports_dir: str, feeds: DataFrame) -> DataFrame:
     """Export lines of every file listed in ``feeds`` (``file_path`` relative
     to ``exports_dir``), tagged with its ``feed_id``.
 
     Each export is read on its own, so its header binds its columns by name
     even when exports order their columns differently; the reads are then
     concatenated, keeping every line.  The export list is brought to the
-    driver after a size check: it holds one row per file.
+    driver: it holds one row per file.
     """
-    if feeds.limit(max_exports + 1).count() > max_exports:
-        raise ValueError(f"more than {max_exports} export files")
     parts = []
     for row in feeds.select("feed_id", "file_path").collect():
         part = read_raw_posts(spark, f"{exports_dir.rstrip('/')}/{row.file_path}")
@@ -154,14 +170,11 @@ def read_exports(spark: SparkSession, exports_dir: str, feeds: DataFrame,
     return out.select(*EXPORT_COLUMNS, "feed_id", "line_no")
 
 
-def write_exports(lines: DataFrame, feeds: DataFrame, exports_dir: str,
-                  max_exports: int = 100_000) -> None:
+def write_exports(lines: DataFrame, feeds: DataFrame, exports_dir: str) -> None:
     """Write export lines back out in the export layout that
     :func:`read_exports` reads: per export file, one headered CSV file with
     its lines in line order.  An export is a single file by nature, so each
     is written by one task (the sorted ranges are concatenated in order)."""
-    if feeds.limit(max_exports + 1).count() > max_exports:
-        raise ValueError(f"more than {max_exports} export files")
     for row in feeds.select("feed_id", "file_path").collect():
         part = (lines.where(F.col("feed_id") == row.feed_id).orderBy("line_no")
                 .select(*EXPORT_COLUMNS).coalesce(1))

@@ -78,8 +78,6 @@ def stream_bio_word_counts(spark: SparkSession, source_dir: str, tables_dir: str
     """Running bio word counts, each post's bio counted once (first arrival)."""
     spark = stream_session(spark)
     stop = stop_word_list(read_stop_words(spark, tables_dir))
-    if stop is None:
-        raise ValueError("stop-word list too large to apply inside a stream")
     firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir),
                             ["user_description"])
     words = firsts.select(F.explode(tokenize("user_description", stop)).alias("word"))

@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ["posts", "feed_posts", "feeds", "stop_words"]
+TABLES = ["posts", "feed_posts", "feeds", "stop_words", "author_profiles"]
 
 
 def _norm(v):

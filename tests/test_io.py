@@ -1,5 +1,8 @@
 """CSV interchange: raw exports, count files and the clean-table CSV."""
 
+import csv
+import glob
+import io
 import os
 
 import pytest
@@ -110,3 +113,17 @@ def test_author_ids_written_as_floats_are_kept(spark, scratch):
     with open(f"{scratch}/feed.csv", "w") as f:
         f.write("tweet_id,tweet,user_id\n1,made up,360666534.0\n")
     assert read_raw_posts(spark, f"{scratch}/feed.csv").first().user_id == 360666534
+
+
+def test_merging_again_adds_lines_only_when_asked(spark, sf_small, scratch):
+    from postlens.plans.cleaning import merge_feed_exports_job
+
+    n = merge_feed_exports_job(spark, sf_small, out_dir=scratch).count()
+    with pytest.raises(FileExistsError):
+        merge_feed_exports_job(spark, sf_small, out_dir=scratch)
+    assert spark.read.parquet(f"{scratch}/table").count() == n
+    assert merge_feed_exports_job(spark, sf_small, append=True, out_dir=scratch).count() == 2 * n
+    merged = "".join(open(f, encoding="utf-8", newline="").read() for f in sorted(glob.glob(f"{scratch}/merged_csv/part-*")))
+    rows = list(csv.reader(io.StringIO(merged, newline="")))
+    headers = [i for i, r in enumerate(rows) if r[0] == "created_at"]
+    assert headers == [0] and len(rows) == 2 * n + 1

@@ -63,15 +63,22 @@ def test_tokenizer_plan_has_no_python(spark):
     assert F is not None
 
 
-def test_large_stop_list_path_matches_inline(spark, odd_dir):
-    from postlens.operators.prepare import stop_word_list, tokenize_with_join
-    from postlens.sources.tables import read_feed_posts, read_stop_words
-
-    lines = read_feed_posts(spark, odd_dir).select("feed_id", "line_no", "tweet").dropDuplicates(
-        ["feed_id", "line_no"])
-    stop = read_stop_words(spark, odd_dir)
-    inline = lines.withColumn("t", tokenize("tweet", stop_word_list(stop)))
-    joined = tokenize_with_join(lines, ["feed_id", "line_no"], "tweet", "t", stop)
-    a = {(r.feed_id, r.line_no): r.t for r in inline.collect()}
-    b = {(r.feed_id, r.line_no): r.t for r in joined.collect()}
-    assert a == b
+def test_long_stop_list_gives_the_same_tokens(spark, odd_dir):
+    from postlens.operators.prepare import prepare_posts
+    from postlens.sources.tables import read_feed_posts, read_feeds, read_stop_words
+
+    lines, feeds, stop = read_feed_posts(spark, odd_dir), read_feeds(spark, odd_dir), read_stop_words(spark, odd_dir)
+    unused = spark.range(3_000).select(F.concat(F.lit("unused word "), "id").alias("word"), F.lit("en").alias("lang"))
+
+    def tokens(words):
+        rows = prepare_posts(lines, feeds, words).select("tweet_id", "tweet_tokenize", "user_tokenize").collect()
+        return {r.tweet_id: (r.tweet_tokenize, r.user_tokenize) for r in rows}
+
+    short = tokens(stop)
+    assert None in short and short[None] != ([], [])
+    assert tokens(stop.select("word", "lang").unionByName(unused)) == short
+
+
+def test_text_after_a_contraction_and_a_period_stays_joined(spark):
+    df = spark.createDataFrame([("don't.Next it's, “we'll” go",)], "t string")
+    assert df.select(tokenize("t")).first()[0] == ["do", "ntNext", "it", "s", "“", "we", "ll", "”", "go"]
