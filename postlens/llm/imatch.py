@@ -75,17 +75,18 @@ def with_next(rows: DataFrame, id_col: str, columns: dict[str, str]) -> DataFram
         "_visits", "_last")
 
 
-def _subset_hashes(ordered: Column, text_hash: Column) -> Column:
+def _subset_hashes(terms: Column, text_hash: Column) -> Column:
     """One 32-bit hash per subset, 0 for a subset without words of the text.  A text
-    without any word of the band is known by its whole content instead."""
-    parts = [F.filter(ordered, _in_subset(k)) for k in range(SUBSETS)]
-    hashes = F.array(*(F.when(F.size(p) == 0, 0).otherwise(F.hash(p)) for p in parts))
-    whole = F.array(text_hash, *(F.lit(0) for _ in range(SUBSETS - 1)))
-    return F.when(F.size(ordered) == 0, whole).otherwise(hashes)
+    without any word of the band is known by its whole content instead.
 
-
-def _in_subset(k: int):
-    return lambda term: F.pmod(term, F.lit(SUBSETS)) == k
+    The subsets are walked by one expression: spelled out one by one they make code so
+    long that compiling it takes an executor's memory.
+    """
+    subsets = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.filter(
+        terms, lambda term: F.pmod(term, F.lit(SUBSETS)) == k))
+    hashes = F.transform(subsets, lambda part: F.when(F.size(part) == 0, 0).otherwise(F.hash(F.sort_array(part))))
+    whole = F.concat(F.array(text_hash), F.array_repeat(F.lit(0), SUBSETS - 1))
+    return F.when(F.size(terms) == 0, whole).otherwise(hashes)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -119,8 +120,6 @@ def fingerprints(rows: DataFrame, text_cols: list[str], terms: DataFrame, key: s
     gathered = each.join(F.broadcast(terms), "term").groupBy(key, "_row").agg(
         *(F.first(c).alias(c) for c in [*kept, *hashes] if c != key),
         *(F.collect_set(F.when(F.col("_of") == i, F.col("term"))).alias(f"_{c}_terms") for i, c in enumerate(text_cols)))
-    # Sorted in a step of its own, once for all subsets.
-    gathered = gathered.withColumns({f"_{c}_terms": F.array_sort(f"_{c}_terms") for c in text_cols})
     return gathered.select(*kept, *(_subset_hashes(F.col(f"_{c}_terms"), F.col(f"_{c}_hash")).alias(f"{c}_print")
                                     for c in text_cols))
 
