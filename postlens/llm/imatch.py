@@ -6,8 +6,8 @@ lexicon, are dealt at random into ``SUBSETS`` subsets.  For every subset, the te
 distinct words in it are sorted and hashed.  An edit changes only the hashes of subsets
 that hold a changed word, so the share of equal hashes tells how alike two texts are.
 
-All work is done with built-in column functions.  The lexicon can be broadcast at any
-scale: words that occur in a share ``least`` of the texts can number at most the mean
+All work is done with built-in column functions.  The lexicon can be given to every task
+at any scale: words that occur in a share ``least`` of the texts can number at most the mean
 of distinct words in a text divided by ``least``.
 """
 
@@ -21,22 +21,20 @@ from pyspark.sql import functions as F
 from postlens.session import run_dir
 
 SUBSETS = 32
-#: Stands for every text in the lexicon, so that texts without a word of the band are kept.
-EACH_TEXT = 0
 
 
-def distinct_words(text: Column) -> Column:
-    """The distinct words of a text, lower-cased and split at white space."""
-    return F.array_distinct(F.split(F.lower(text), r"\s+"))
+def word_hashes(text: Column) -> Column:
+    """Hashes of the words of a text, lower-cased and split at white space."""
+    return F.transform(F.split(F.lower(text), r"\s+"), lambda word: F.xxhash64(word))
 
 
 def lexicon(texts: DataFrame, least: float = 0.005, most: float = 0.2) -> DataFrame:
-    """(term): hashes of the words that occur in a share of ``least`` to ``most`` of the
-    rows of column ``text``, and ``EACH_TEXT``."""
+    """(terms): one row with the hashes of all words that occur in a share of ``least``
+    to ``most`` of the rows of column ``text``."""
     n = texts.count()
-    terms = texts.select(F.explode(distinct_words(F.col("text"))).alias("word")).select(F.xxhash64("word").alias("term"))
+    terms = texts.select(F.explode(F.array_distinct(word_hashes(F.col("text")))).alias("term"))
     kept = terms.groupBy("term").count().where(F.col("count").between(math.ceil(least * n), max(1, math.floor(most * n))))
-    return kept.select("term").unionByName(texts.sparkSession.range(1).select(F.lit(EACH_TEXT).cast("long").alias("term")))
+    return kept.agg(F.collect_list("term").alias("terms"))
 
 
 def _place(bounds: list[int], value: Column) -> Column:
@@ -72,7 +70,7 @@ def with_next(rows: DataFrame, id_col: str, columns: dict[str, str]) -> DataFram
     placed = rows.select("*", F.explode(places).alias("_at")).select(
         *rows.columns, F.col("_at.range").alias("_range"), F.col("_at.visits").alias("_visits"), F.col("_at.last").alias("_last"))
     return placed.withColumns({new: F.lead(c).over(order) for new, c in columns.items()}).where("not _visits").drop(
-        "_visits", "_last")
+        "_range", "_visits", "_last")
 
 
 def _subset_hashes(terms: Column, text_hash: Column) -> Column:
@@ -102,30 +100,18 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h.cast("long").bitwiseAND(0xFFFFFFFF))), 8, "0")), "")
 
 
-def fingerprints(rows: DataFrame, text_cols: list[str], terms: DataFrame, key: str) -> DataFrame:
-    """``rows`` without their texts, with a fingerprint ``<column>_print`` for each text.
+def fingerprints(rows: DataFrame, text_cols: list[str], band: DataFrame) -> DataFrame:
+    """``rows`` with a fingerprint ``<column>_print`` in place of each text.
 
-    ``key`` is a column by which the rows are partitioned already; the words of a
-    text are filtered and gathered within its partition.
+    ``band`` is the lexicon; every task gets it as one array, so no word is shuffled.
     """
     kept = [c for c in rows.columns if c not in text_cols]
-    hashes = {f"_{c}_hash": F.hash(F.lower(F.col(c))) for c in text_cols}
-    words = F.flatten(F.array(*(F.transform(distinct_words(F.col(c)), _tagged(i)) for i, c in enumerate(text_cols))))
-    # The numbers are given before the words are dealt out, so a text keeps one.
-    numbered = rows.withColumns({"_row": F.monotonically_increasing_id(), **hashes})
-    each_text = F.array(F.struct(F.lit(-1).alias("of"), F.lit("").alias("word")))
-    each = numbered.select(*kept, "_row", *hashes, F.explode(F.concat(words, each_text)).alias("_w"))
-    each = each.select(*kept, "_row", *hashes, F.col("_w.of").alias("_of"), F.when(
-        F.col("_w.of") < 0, F.lit(EACH_TEXT).cast("long")).otherwise(F.xxhash64("_w.word")).alias("term"))
-    gathered = each.join(F.broadcast(terms), "term").groupBy(key, "_row").agg(
-        *(F.first(c).alias(c) for c in [*kept, *hashes] if c != key),
-        *(F.collect_set(F.when(F.col("_of") == i, F.col("term"))).alias(f"_{c}_terms") for i, c in enumerate(text_cols)))
-    return gathered.select(*kept, *(_subset_hashes(F.col(f"_{c}_terms"), F.col(f"_{c}_hash")).alias(f"{c}_print")
-                                    for c in text_cols))
-
-
-def _tagged(i: int):
-    return lambda word: F.struct(F.lit(i).alias("of"), word.alias("word"))
+    # The terms are found in a step of their own, once for all subsets.
+    found = rows.select(
+        *kept, *(F.array_intersect(word_hashes(F.col(c)), band.scalar()).alias(f"_{c}_terms") for c in text_cols),
+        *(F.hash(F.lower(F.col(c))).alias(f"_{c}_hash") for c in text_cols))
+    return found.select(*kept, *(_subset_hashes(F.col(f"_{c}_terms"), F.col(f"_{c}_hash")).alias(f"{c}_print")
+                                 for c in text_cols))
 
 
 def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,9 +128,9 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     pairs = with_next(texts, "doc_id", {"next_text": "text"}).select(
-        "_range", "doc_id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"))
+        "doc_id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"))
     pairs = pairs.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    prints = fingerprints(pairs, ["text", "edited"], lexicon(texts), "_range").drop("_range")
+    prints = fingerprints(pairs, ["text", "edited"], lexicon(texts))
     return with_next(_stored(prints), "doc_id", {"next_print": "text_print"}).select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("text_print")).alias("fingerprint"),
         as_text(F.col("edited_print")).alias("edited_fingerprint"),
