@@ -100,13 +100,19 @@ def feed_overlap(lines: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def duplicate_lines_report(lines: DataFrame) -> DataFrame:
     """(feed_id, line_no) loaded more than once; ``identical`` when every copy
-    is equal in every column (nulls equal to nulls)."""
-    row = F.struct(*[F.col(c) for c in RAW_COLUMNS])
-    out = (lines.groupBy("feed_id", "line_no")
-           .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-           .where(F.col("copies") > 1)
-           .select("feed_id", "line_no", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
-    return out
+    is equal in every column (nulls equal to nulls).
+
+    Copies are compared by two hashes of the whole row, 96 bits together, so only the
+    keys and hashes are shuffled and not the texts.
+    """
+    columns = [F.col(c) for c in RAW_COLUMNS]
+    # Hashes skip nulls; the flags tell apart rows that hold one value in different columns.
+    flags = F.concat(*(F.when(c.isNull(), "1").otherwise("0") for c in columns))
+    row = F.struct(F.xxhash64(flags, *columns), F.hash(flags, *columns))
+    return (lines.groupBy("feed_id", "line_no")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+            .where(F.col("copies") > 1)
+            .select("feed_id", "line_no", "copies", (F.col("_lo") == F.col("_hi")).alias("identical")))
 
 
 # A value that is empty or only white space (Unicode White_Space property).

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,13 +29,24 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def commit_rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Atomically move a finished staging folder to its final name."""
+    """Atomically move a finished staging folder to its final name.
+
+    Fails and changes nothing if the name is taken, as when another writer has committed
+    the same version first.
+    """
     jvm = spark.sparkContext._jvm
     fs, s = _fs(spark, src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
+    d = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(dst))
     fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise RuntimeError(f"could not commit {src} to {dst}")
+    # Unlike FileSystem.rename, this never moves a folder into an existing one.
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(s), d, no_overwrite)
+    except Py4JJavaError as error:
+        if fs.exists(d):
+            raise FileExistsError(f"{dst} is committed already") from error
+        raise
 
 
 def versions(spark: SparkSession, table_dir: str) -> list[int]:

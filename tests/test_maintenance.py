@@ -1,9 +1,12 @@
 """Stored-table jobs: resumable preparation, upserts and reruns."""
 
+import pytest
+
 from postlens.operators.prepare import prepare_posts
 from postlens.plans import maintenance
 from postlens.schema import CLEAN_COLUMNS
 from postlens.sources.tables import read_feed_posts, read_feeds, read_stop_words
+from postlens.sources.versioned import commit_rename, read_latest, write_version
 from tests.oracle import same_rows
 
 
@@ -74,3 +77,14 @@ def test_resume_ignores_a_half_written_file(spark, odd_dir, scratch):
     full = prepare_posts(read_feed_posts(spark, odd_dir), read_feeds(spark, odd_dir),
                          read_stop_words(spark, odd_dir))
     assert _same(final, full)
+
+
+def test_second_writer_of_a_version_fails_and_changes_nothing(spark, scratch):
+    table = f"{scratch}/versions"
+    write_version(spark, spark.range(3), table)
+    spark.range(5).write.parquet(f"{table}/_staging/late")
+    with pytest.raises(FileExistsError):
+        commit_rename(spark, f"{table}/_staging/late", f"{table}/v=1")
+    assert read_latest(spark, table).count() == 3
+    assert write_version(spark, spark.range(4), table) == 2
+    assert read_latest(spark, table).count() == 4

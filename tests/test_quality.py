@@ -70,3 +70,10 @@ def test_validation_reasons(data):
     assert (2, 2, "bad_likes") in got and (2, 3, "missing_id") in got
     assert (1, 2, "missing_created_at") not in got
     assert (1, 3, "missing_created_at") in got
+
+
+def test_copies_with_a_value_in_another_column_differ(spark):
+    rows = [line(feed_id=1, line_no=2, city="Lima"), line(feed_id=1, line_no=2, country="Lima"),
+            line(feed_id=1, line_no=3, city="Lima"), line(feed_id=1, line_no=3, city="Lima")]
+    got = Q.duplicate_lines_report(spark.createDataFrame(rows, RAW_SCHEMA)).collect()
+    assert {(r.line_no, r.copies, r.identical) for r in got} == {(2, 2, False), (3, 2, True)}
