@@ -77,8 +77,8 @@ def _subset_hashes(terms: Column, text_hash: Column) -> Column:
     """One 32-bit hash per subset, 0 for a subset without words of the text.  A text
     without any word of the band is known by its whole content instead.
 
-    The subsets are walked by one expression: spelled out one by one they make code so
-    long that compiling it takes an executor's memory.
+    One expression walks the subsets; spelled out one by one they took far more of an
+    executor's memory.
     """
     subsets = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.filter(
         terms, lambda term: F.pmod(term, F.lit(SUBSETS)) == k))
