@@ -2,13 +2,13 @@
 
 Rules allow or block hosts and paths.  For pages that no rule covers, the link graph
 decides: trust starts at hosts with allowed pages and follows links, since good hosts
-tend to link to good ones; distrust starts at hosts with blocked pages and goes against
-the links, since who links to bad hosts is suspect.  Both are personalised PageRanks
-over the same host graph.  A host is blocked if too small a share of what reaches it
-is trust.
+tend to link to good ones; distrust starts at hosts most of whose pages are blocked and
+goes against the links, since who links to bad hosts is suspect.  Both are personalised
+PageRanks over the same host graph.  A host is blocked if too small a share of what
+reaches it is trust.
 
-All steps are DataFrame joins and aggregates; only the total change of a round and row
-counts reach the Spark driver.
+All steps are DataFrame joins and aggregates; only the total change of a round and the
+sums of the seeds reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -108,22 +108,37 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     return rank.groupBy("host").agg(value("trust"), value("distrust"))
 
 
+def host_seeds(ruled: DataFrame) -> DataFrame:
+    """(host, trust, distrust) from the rules' verdicts in column ``ruled``, null where none fits.
+
+    Trust is the share of a host's pages that are allowed.  Distrust is the share that
+    is blocked less the share that no rule covers, so that a rule for one path does not
+    condemn a host whose other pages are no part of it.
+    """
+    share = lambda which: F.count(F.when(which, 1)) / F.count(F.lit(1))
+    blocked, open_ = share(F.col("ruled") == "block"), share(F.col("ruled").isNull())
+    return ruled.groupBy("host").agg(share(F.col("ruled") == "allow").alias("trust"),
+                                     F.greatest(blocked - open_, F.lit(0.0)).alias("distrust"))
+
+
 def judge_pages(pages: DataFrame, rules: list[Rule], min_trust: float = 0.5) -> DataFrame:
     """(page_id, host, path, rule, verdict, trust, distrust) for every page.
 
     The longest fitting rule decides; else a page is blocked if trust makes up less
-    than ``min_trust`` of what reached its host.  Pages of hosts that nothing reached, and
-    pages without a host, are allowed.  A null html links to nothing; repeated rows
-    are judged each by itself.
+    than ``min_trust`` of what reached its host, both in the unit of the seeds.  Without
+    links and with the default, that is where rules block over half of the host's pages.
+    Pages of hosts that nothing reached, and pages without a host, are allowed.  A null
+    html links to nothing; repeated rows are judged each by itself.
     """
     placed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
     rule, verdict = match_rule(F.col("host"), F.col("path"), rules)
     ruled = placed.withColumns({"rule": rule, "ruled": verdict})
-    seeds = ruled.where("ruled is not null").groupBy("host").agg(
-        F.count(F.when(F.col("ruled") == "allow", 1)).alias("trust"),
-        F.count(F.when(F.col("ruled") == "block", 1)).alias("distrust"))
+    seeds = host_seeds(ruled)
     reached = propagate(host_links(placed), seeds)
-    share = F.col("trust") / (F.col("trust") + F.col("distrust"))
+    trust, distrust = (F.col(kind) * F.lit(total or 0.0) for kind, total in zip(
+        ("trust", "distrust"), seeds.agg(F.sum("trust"), F.sum("distrust")).first()))
+    # The margin keeps rounding from deciding a tie.
+    bad = trust < min_trust * (1 - 1e-9) * (trust + distrust)
     return ruled.drop("html").join(reached, "host", "left").select(
         "page_id", "host", "path", "rule",
-        F.coalesce("ruled", F.when(share < min_trust, "block").otherwise("allow")).alias("verdict"), "trust", "distrust")
+        F.coalesce("ruled", F.when(bad, "block").otherwise("allow")).alias("verdict"), "trust", "distrust")

@@ -239,6 +239,16 @@ def test_links_decide_where_no_rule_fits(spark):
     assert got[3][1] == "bad.example/fine/" and got[4][1] == "bad.example/"
 
 
+def test_a_path_rule_does_not_condemn_the_host(spark):
+    rules = [url_trust.Rule("block", "example", "/de/"), url_trust.Rule("allow", "good.example", "/")]
+    pages = [("mixed", "/de/1", ""), ("mixed", "/en/1", ""), ("mixed", "/en/2", ""), ("bad", "/de/1", ""), ("bad", "/de/2", ""),
+             ("bad", "/en/1", ""), ("fan", "/", "//mixed.example/"), ("good", "/", "")]
+    rows = [(i, f"http://{host}.example{path}", html) for i, (host, path, html) in enumerate(pages)]
+    got = sorted((r.page_id, r.verdict) for r in url_trust.judge_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect())
+    assert [v for _, v in got] == ["block", "allow", "allow", "block", "block", "block", "allow", "allow"]
+
+
 # --- languages
 
 def test_held_out_languages(spark):
