@@ -1,13 +1,14 @@
 """Personal data in texts: exact patterns, and weak labels for what they miss.
 
 Four kinds are found by patterns alone: e-mail and IP addresses, payment card and
-phone numbers.  Besides these, every other run of digits or word with an at sign
-that could be personal is a candidate.  Three labelers vote on each candidate: its
-form, a gazetteer of mail providers and number prefixes, and the words before it.
-None is reliable by itself.  Expectation maximisation estimates from all votes of the
-corpus how often each labeler errs and how likely each voting pattern is personal
-data; a naive Bayes classifier over the candidates' features is trained on these
-likelihoods and decides.
+phone numbers.  Besides these, every run of digits or word with an at sign that could
+be an address or phone number is a candidate.  Three labelers vote on each candidate:
+its form, a gazetteer of mail providers and number prefixes, and the words before it.
+None is reliable by itself.  Where a candidate overlaps a pattern's span, the pattern
+tells what it is; for the others, expectation maximisation estimates from all votes of
+the corpus how often each labeler errs and how likely each voting pattern is personal
+data.  A naive Bayes classifier over the candidates' features is trained on both and
+decides on the candidates apart from the patterns' spans.
 
 All work on texts is done with built-in column functions.  Only the counts of voting
 patterns and features, of which there are a fixed number, reach the Spark driver.
@@ -46,6 +47,8 @@ CUES = "mail|contact|phone|tel|call|fax|mobile|cell|ssn|passport|reach|write to"
 #: Characters before a candidate in which the context labeler looks for cues.
 CONTEXT_CHARS = 30
 LABELERS = ("form", "gazetteer", "context")
+#: What the classifier sees: votes, kind, a third of the number of digits, length of the last run of digits.
+FEATURES = (*LABELERS, "kind", "digits", "last")
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -111,39 +114,45 @@ def base_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs``, which have ``base`` spans, with column ``candidates``: spans apart from
-    these, each with the labelers' votes and its features."""
+    """``docs``, which have ``base`` spans, with column ``candidates``: spans with the
+    labelers' votes and their features.  ``known`` is null for spans apart from the base
+    spans; else it says whether one that they overlap is of the same kind."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = docs.withColumn("_found", _matches(text, CANDIDATE))
     found = found.withColumn("_found", _placed(text, F.col("_found"), CANDIDATE))
-    apart = F.filter("_found", lambda s: ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
 
     def judged(s: Column) -> Column:
         value, digits = F.lower(s["value"]), F.length(F.regexp_replace(s["value"], "[^0-9]", ""))
         mail = value.rlike("@|[(\\[]at[)\\]]")
         first = F.greatest(F.lit(1), s["start"] + 1 - CONTEXT_CHARS)
         before = F.lower(F.substring(text, first, s["start"] + 1 - first))
+        kind = F.when(mail, "email").otherwise("phone")
+        over = F.filter("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         return F.struct(
-            F.when(mail, "email").otherwise("phone").alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+            F.when(F.size(over) > 0, F.exists(over, lambda b: b["kind"] == kind)).alias("known"), kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
             F.when(mail, value.rlike("[a-z0-9-]\\.[a-z]{2,}$")).otherwise(digits.between(9, 12)).alias("form"),
             F.when(mail, value.rlike(f"(?:{MAIL_PROVIDERS})[0-9]*\\.")).otherwise(
                 value.rlike(f"^[(]?(?:{NUMBER_PREFIXES})|[^0-9]555[^0-9]")).alias("gazetteer"),
             before.rlike(f"(?:^|[^a-z])(?:e-?)?(?:{CUES})[^a-z]").alias("context"),
             F.least(F.floor(digits / 3), F.lit(5)).cast("int").alias("digits"),
-            F.least(F.length(F.regexp_replace(value, "[a-z0-9]", "")), F.lit(5)).alias("marks"))
+            F.length(F.regexp_extract(value, "[0-9]*+$", 0)).alias("last"))
 
-    return found.withColumn("candidates", F.when(F.col("_found").isNotNull(), F.transform(apart, judged))).drop("_found")
+    return found.withColumn("candidates", F.when(F.col("_found").isNotNull(), F.transform("_found", judged))).drop("_found")
 
 
-def estimate(votes: dict[tuple[bool, ...], int], prior: float = 0.1, steps: int = 100) -> dict[tuple[bool, ...], float]:
+def estimate(votes: dict[tuple[bool, ...], int], prior: float = 0.1, steps: int = 100,
+             known: dict[tuple[bool, ...], tuple[int, int]] | None = None) -> dict[tuple[bool, ...], float]:
     """The likelihood that a candidate is personal data, for each voting pattern.
 
     Expectation maximisation over one class and one hit and false-alarm rate per
     labeler, which err independently given the class.  Pseudo-counts keep the
-    rates off 0 and 1, and a vote for personal data stays evidence for it.
+    rates off 0 and 1, and a vote for personal data stays evidence for it.  ``known``
+    holds the votes on candidates of known class, as numbers of personal and other
+    ones; they count for the labelers' rates.
     """
-    n = len(LABELERS)
+    n, known = len(LABELERS), known or {}
+    sure = [sum(c[k] for c in known.values()) for k in (0, 1)]
+    sure_votes = [[sum(c[k] for p, c in known.items() if p[i]) for i in range(n)] for k in (0, 1)]
     hit, alarm = [0.8] * n, [0.1] * n
     patterns = list(product((False, True), repeat=n))
 
@@ -159,40 +168,46 @@ def estimate(votes: dict[tuple[bool, ...], int], prior: float = 0.1, steps: int
         no = sum(votes.values()) - yes
         prior = min(0.5, (yes + 1) / (yes + no + 10))
         for i in range(n):
-            hit[i] = (sum(c * belief[p] for p, c in votes.items() if p[i]) + 8) / (yes + 10)
-            alarm[i] = min(hit[i], (sum(c * (1 - belief[p]) for p, c in votes.items() if p[i]) + 1) / (no + 10))
+            hit[i] = (sum(c * belief[p] for p, c in votes.items() if p[i]) + sure_votes[0][i] + 8) / (yes + sure[0] + 10)
+            alarm[i] = min(hit[i], (sum(c * (1 - belief[p]) for p, c in votes.items() if p[i])
+                                    + sure_votes[1][i] + 1) / (no + sure[1] + 10))
     return {p: likelihood(p) for p in patterns}
 
 
 def train(counts: list[dict]) -> dict[str, dict]:
     """Log-odds weights of a naive Bayes classifier by feature and value.
 
-    ``counts`` holds rows of votes, features and ``n``, their number."""
+    ``counts`` holds rows of votes, features, ``known`` and ``n``, their number.  The
+    labelers' pseudo-counts are those of ``estimate``, so that few candidates suffice;
+    how common personal data is follows from the candidates of unknown class alone."""
     votes: dict[tuple[bool, ...], int] = {}
+    known: dict[tuple[bool, ...], tuple[int, int]] = {}
     for row in counts:
         key = tuple(row[x] for x in LABELERS)
-        votes[key] = votes.get(key, 0) + row["n"]
-    belief = estimate(votes)
-    yes = sum(row["n"] * belief[tuple(row[x] for x in LABELERS)] for row in counts)
-    no = sum(row["n"] for row in counts) - yes
-    weights: dict[str, dict] = {"": {None: math.log((yes + 1) / (no + 9))}}
-    for name in (*LABELERS, "kind", "digits", "marks"):
-        seen: dict = {}
+        if row["known"] is None:
+            votes[key] = votes.get(key, 0) + row["n"]
+        else:
+            yes, no = known.get(key, (0, 0))
+            known[key] = (yes + row["n"], no) if row["known"] else (yes, no + row["n"])
+    belief = estimate(votes, known=known)
+    new = sum(n * belief[p] for p, n in votes.items())
+    weights: dict[str, dict] = {"": {None: math.log((new + 1) / (sum(votes.values()) - new + 9))}}
+    for name in FEATURES:
+        voter = name in LABELERS
+        seen: dict = {True: (8.0, 1.0), False: (2.0, 9.0)} if voter else {row[name]: (1.0, 1.0) for row in counts}
         for row in counts:
-            p = belief[tuple(row[x] for x in LABELERS)]
-            a, b = seen.get(row[name], (0.0, 0.0))
+            p = belief[tuple(row[x] for x in LABELERS)] if row["known"] is None else float(row["known"])
+            a, b = seen[row[name]]
             seen[row[name]] = (a + row["n"] * p, b + row["n"] * (1 - p))
-        weights[name] = {v: math.log((a + 1) / (yes + len(seen)) * (no + len(seen)) / (b + 1))
-                         for v, (a, b) in seen.items()}
+        yes, no = (sum(v[k] for v in seen.values()) for k in (0, 1))
+        odds = {v: math.log(a / yes * no / b) for v, (a, b) in seen.items()}
+        weights[name] = {v: max(w, 0.0) if v else min(w, 0.0) for v, w in odds.items()} if voter else odds
     return weights
 
 
-FEATURES = (*LABELERS, "kind", "digits", "marks")
-
-
 def train_on(found: DataFrame) -> dict[str, dict]:
     """Classifier weights from all ``candidates`` of the corpus."""
-    counts = (found.select(F.explode("candidates").alias("c")).groupBy(*(F.col(f"c.{x}").alias(x) for x in FEATURES))
+    counts = (found.select(F.explode("candidates").alias("c")).groupBy(*(F.col(f"c.{x}").alias(x) for x in ("known", *FEATURES)))
               .agg(F.count(F.lit(1)).alias("n")))
     return train([r.asDict() for r in counts.collect()])
 
@@ -209,7 +224,7 @@ def all_spans(weights: dict[str, dict], min_probability: float) -> Column:
         return total
 
     floor = math.log(min_probability / (1 - min_probability))
-    added = F.transform(F.filter("candidates", lambda c: odds(c) >= floor),
+    added = F.transform(F.filter("candidates", lambda c: c["known"].isNull() & (odds(c) >= floor)),
                         lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
     both = F.concat("base", F.coalesce(added, F.array().cast(SPANS)))
     return F.concat(*(F.array_sort(of_kind(both, k)) for k in KINDS))

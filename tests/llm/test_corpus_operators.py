@@ -347,6 +347,16 @@ def test_estimated_reliabilities_follow_the_votes():
     assert belief[False, False, True] < 0.2
 
 
+def test_rare_numbers_outside_the_patterns_are_found(spark):
+    # Addresses and numbers are made up for the test.
+    known = [f"ann{i}@mail.example, +1 (201) 555-01{i:02}, card 4539 1488 0343 6467" for i in range(20)]
+    others = ["call 201 555 0100 now", "on 2020-11-07 12:30", "pages 100 200 300"]
+    for texts in (others, known + others):
+        got = {r.doc_id: r for r in pii.find_personal_data(table(spark, texts)).collect()}
+        assert [[tuple(s) for s in got[len(texts) - 3 + i].spans] for i in range(3)] == [[("phone", 5, 17)], [], []]
+        assert all(got[i].spans == got[i].base for i in range(len(texts) - 3))
+
+
 # --- I-Match
 
 def test_fingerprints_beside_an_edit_and_the_next_text(spark):
