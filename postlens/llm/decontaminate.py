@@ -12,7 +12,8 @@ into their blocks, but their greatest weights are added to every bound.  Many
 passages go through this at once, as arrays.  Items that remain are scored exactly.
 
 A retrieved item counts only if both its question and its answer are found in the
-passage, word for word in runs of five words.
+passage: in runs of five words, or as nearly the same words in order, since one changed
+word breaks most runs of a short part.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 K1, B = 1.2, 0.75
 #: Items in a block of the index.
 BLOCK_ITEMS = 4
@@ -47,18 +47,33 @@ def words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def split_item(text: str | None) -> tuple[str, str]:
-    """Question and answer of an item that holds both in one text: the last
-    sentence is the answer, if there is more than one."""
-    sentences = SENTENCE_END.split((text or "").strip())
-    return " ".join(sentences[:-1]) or sentences[-1], sentences[-1] if len(sentences) > 1 else ""
-
-
 def runs(tokens: list[str], length: int) -> set[tuple[str, ...]]:
     """All runs of ``length`` words; the whole sequence if it is shorter."""
     return {tuple(tokens[i:i + length]) for i in range(max(1, len(tokens) - length + 1))} if tokens else set()
 
 
+def kept_in_order(part: list[str], tokens: list[str]) -> float:
+    """The share of ``part`` that is left after the fewest words are changed, added or
+    dropped to make it a stretch of ``tokens``.
+
+    Myers' algorithm: bit i of ``up`` and ``down`` tells whether the number of edits
+    grows or falls from the first i words of the part to the first i + 1."""
+    places: dict[str, int] = {}
+    for i, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last = (1 << len(part)) - 1, 1 << len(part) - 1
+    up, down, edits, fewest = every, 0, len(part), len(part)
+    for word in tokens:
+        same = places.get(word, 0)
+        across = (((same & up) + up) ^ up) | same
+        grows, falls = down | every & ~(across | up), up & across
+        edits += bool(grows & last) - bool(falls & last)
+        fewest = min(fewest, edits)
+        grows, falls, same = grows << 1, falls << 1, same | down
+        up, down = every & (falls | ~(same | grows)), every & grows & same
+    return 1 - fewest / len(part)
+
+
 class ItemIndex:
     """The inverted index of some items, with weights as shares of an item's full score."""
 
@@ -148,7 +163,8 @@ def _search(index: ItemIndex, texts: list[tuple[int, list[str]]], threshold: flo
             shares = []
             for part in index.parts[k]:
                 wanted = runs(part, run_words)
-                shares.append(len(wanted & runs_of_length(window, min(run_words, len(part)))) / len(wanted) if wanted else 1.0)
+                share = len(wanted & runs_of_length(window, min(run_words, len(part)))) / len(wanted) if wanted else 1.0
+                shares.append(share if share >= overlap else max(share, kept_in_order(part, window)))
             if min(shares) >= overlap:
                 key = (text, k)
                 found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (score, *shares))
@@ -225,14 +241,7 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, run_
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """(item_id, question, answer) from (item_id, text) rows."""
-
-    def run(batches):
-        for batch in batches:
-            parts = [split_item(t) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([p[0] for p in parts], pa.string()), pa.array([p[1] for p in parts], pa.string())],
-                names=["item_id", "question", "answer"])
-
-    return benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(run, "item_id long, question string, answer string")
+    """(item_id, question, answer) from (item_id, text) rows, whose texts are searched
+    as a whole: the answer is empty."""
+    return benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("question"),
+                            F.lit("").alias("answer"))

@@ -112,6 +112,30 @@ def test_planted_items_are_found_and_others_left_alone(spark):
     assert all(r.score > 0.99 and r.question_overlap == r.answer_overlap == 1 for r in found)
 
 
+def test_an_item_with_one_changed_word_is_found(spark):
+    item = sentence(1, 14) + ". " + sentence(2, 7)
+    texts = []
+    for i in range(21):
+        words = item.split()
+        words[i] = "changed"
+        texts.append(" ".join([sentence(10 + i, 50), *words, sentence(40 + i, 50)]))
+    benchmark = spark.createDataFrame([(1, item), (2, sentence(3, 30))], "item_id long, text string")
+    found = decontaminate.contaminated(table(spark, texts), decontaminate.benchmark_items(benchmark)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in range(21)]
+
+
+def test_words_kept_in_order_match_edit_distance():
+    pick = random.Random(3)
+    for _ in range(300):
+        part, tokens = (pick.choices("abcd", k=pick.randint(1, n)) for n in (9, 30))
+        row = [0] * (len(tokens) + 1)
+        for i, word in enumerate(part):
+            above, row = row, [i + 1]
+            for j, other in enumerate(tokens):
+                row.append(min(above[j] + (word != other), above[j + 1] + 1, row[j] + 1))
+        assert decontaminate.kept_in_order(part, tokens) == 1 - min(row) / len(part)
+
+
 def test_no_benchmark_finds_nothing(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.contaminated(table(spark, ["a b c"]), decontaminate.benchmark_items(none)).count() == 0
