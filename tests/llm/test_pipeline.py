@@ -30,3 +30,10 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert masked[7].text == sentence(7) + " [EMAIL]" and masked[7].n_chars == len(masked[7].text)
     assert masked[8].text == texts[8]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left[-1]
+
+
+def test_unlabelled_documents_are_kept(spark, tmp_path):
+    docs = spark.createDataFrame([(1, sentence(1)), (2, None), (3, "123 !!"), (4, "été")], "doc_id long, text string") \
+        .selectExpr("doc_id", "text", "cast(null as string) lang", "'s' source", "cast(length(text) as long) n_chars")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == COLUMNS and {r.doc_id for r in kept.collect()} == {1, 4}
