@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import bpe, decontaminate, imatch, language_id, ngram_lm, pii, simhash, token_files, url_trust, warc
+from postlens.llm import bpe, decontaminate, imatch, infill, language_id, ngram_lm, pii, simhash, token_files, url_trust, warc
 from postlens.sources.tables import read_table
 
 
@@ -84,3 +84,12 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The I-Match fingerprint of every document beside that of an edited form and of the next document."""
     return imatch.compare_with_edited(read_table(spark, tables_dir, "documents"))
+
+
+def infill_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text rebuilt from it, as digests."""
+    made = infill.rearrange(read_table(spark, tables_dir, "documents"))
+    back = infill.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
