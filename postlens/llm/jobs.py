@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import bpe, decontaminate, imatch, infill, language_id, ngram_lm, pii, simhash, token_files, url_trust, warc
+from postlens.llm import bpe, decontaminate, imatch, infill, language_id, ngram_lm, pii, quality, simhash, token_files,
+                          url_trust, warc
 from postlens.sources.tables import read_table
 
 
@@ -93,3 +94,11 @@ def infill_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
                        F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learnt from four fifths of the labelled ones."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), fold(5, 0)
+    model = quality.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out), "quality")
+    return quality.score(docs, model, ["doc_id", held_out.alias("held_out")]) \
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
