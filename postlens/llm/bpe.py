@@ -28,8 +28,11 @@ from pyspark.sql import functions as F
 NO_MERGE = 1 << 60
 #: Longer words, in bytes, are merged with a heap: there a scan for each merge would take too long.
 SHORT_WORD = 400
-#: Words whose ids a worker keeps; older ones are encoded again when they return.
-KEPT_WORDS = 400_000
+#: Bytes of words and their ids that a worker keeps, with about 200 for each entry's own
+#: objects; beyond them it starts anew.
+KEPT_BYTES = 80_000_000
+#: Texts that are encoded before their ids are handed on.
+SLICE_ROWS = 256
 #: Control characters that Python splits at but that are no white space in Unicode.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACE = regex.compile(r"\p{White_Space}+")
@@ -67,6 +70,15 @@ class WordBpe:
         for token, i in [*self.ids.items(), *self.special.items()]:
             self.tokens[i] = token
         self.kept: dict[str, tuple[int, ...]] = {}
+        self.kept_bytes = 0
+
+    def _keep(self, piece: str, ids: tuple[int, ...]) -> tuple[int, ...]:
+        self.kept_bytes += 200 + len(piece) + 8 * len(ids)
+        if self.kept_bytes > KEPT_BYTES:
+            self.kept.clear()
+            self.kept_bytes = 200 + len(piece) + 8 * len(ids)
+        self.kept[piece] = ids
+        return ids
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word of the split pattern."""
@@ -114,16 +126,13 @@ class WordBpe:
         return [p for p in parts if p >= 0]
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        kept = self.kept
-        if len(kept) >= KEPT_WORDS:
-            kept.clear()
-        ids: tuple[int, ...] = ()
-        for word in self.words.findall(piece):
-            if word not in kept:
-                kept[word] = tuple(self.encode_word(word))
-            ids += kept[word]
-        kept[piece] = ids
-        return ids
+        found = self.words.findall(piece)
+        if found == [piece]:
+            return self._keep(piece, tuple(self.encode_word(piece)))
+        ids: list[int] = []
+        for word in found:
+            ids += self.kept.get(word) or self._keep(word, tuple(self.encode_word(word)))
+        return self._keep(piece, tuple(ids))
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text.  The strings of special tokens become those tokens."""
@@ -182,13 +191,13 @@ def _encoded(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, s
     def run(batches):
         bpe = word_bpe(tokenizer_file)
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                ids = bpe.encode(text.as_py() or "")
-                rows.append(result(np.array(ids, dtype="<u4").tobytes(), bpe.decode(ids)))
-            columns = list(zip(*rows)) or [()] * (len(names) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, type=t) for c, t in zip(columns, types[1:]))], names=names)
+            for start in range(0, len(batch), SLICE_ROWS):
+                part, rows = batch.slice(start, SLICE_ROWS), []
+                for text in part.column(1):
+                    ids = bpe.encode(text.as_py() or "")
+                    rows.append(result(np.array(ids, dtype="<u4").tobytes(), bpe.decode(ids)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array(c, type=t) for c, t in zip(zip(*rows), types[1:]))], names=names)
 
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return source.mapInArrow(run, schema)

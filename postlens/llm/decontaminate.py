@@ -158,6 +158,9 @@ def _search(index: ItemIndex, texts: list[tuple[int, list[str]]], threshold: flo
             score = sum(weight.get(t, 0.0) for t in have)
             if score < threshold:
                 continue
+            size = sum(map(len, index.parts[k]))
+            if size < run_words and size < len(texts[text][1]):
+                continue
             start = (int(passage) - bases[text]) * step
             window = texts[text][1][start:start + 2 * step]
             shares = []
@@ -208,7 +211,9 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, run_
     """(doc_id, item_id, score, question_overlap, answer_overlap) for every item found in a text.
 
     ``items`` holds (item_id, question, answer); an item without words is never
-    found, one without an answer is judged by its question.  ``score`` is the BM25
+    found, one without an answer is judged by its question, and one of fewer than
+    ``run_words`` words, which any text may hold by chance, is found only where it is all
+    there is.  ``score`` is the BM25
     score of the best passage as a share of the item's score for itself.  A null or
     empty text holds no item; rows that repeat an id are searched each by itself.
     """

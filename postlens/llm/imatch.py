@@ -6,6 +6,9 @@ lexicon, are dealt at random into ``SUBSETS`` subsets.  For every subset, the te
 distinct words in it are sorted and hashed.  An edit changes only the hashes of subsets
 that hold a changed word, so the share of equal hashes tells how alike two texts are.
 
+Where many texts are copies of each other, all their words are common and none is in the
+band.  A text with few words in it is known by its own rarest common words as well.
+
 All work is done with built-in column functions.  The lexicon can be given to every task
 at any scale: words that occur in a share ``least`` of the texts can number at most the mean
 of distinct words in a text divided by ``least``.
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 from postlens.session import run_dir
 
 SUBSETS = 32
+#: Words by which a text should be known at least, if it has that many.
+FEWEST = 24
 
 
 def word_hashes(text: Column) -> Column:
@@ -29,12 +34,15 @@ def word_hashes(text: Column) -> Column:
 
 
 def lexicon(texts: DataFrame, least: float = 0.005, most: float = 0.2) -> DataFrame:
-    """(terms): one row with the hashes of all words that occur in a share of ``least``
-    to ``most`` of the rows of column ``text``."""
+    """(terms, common): one row with the hashes of all words that occur in a share of
+    ``least`` to ``most`` of the rows of column ``text``, and of those in more, rarest first."""
     n = texts.count()
     terms = texts.select(F.explode(F.array_distinct(word_hashes(F.col("text")))).alias("term"))
-    kept = terms.groupBy("term").count().where(F.col("count").between(math.ceil(least * n), max(1, math.floor(most * n))))
-    return kept.agg(F.collect_list("term").alias("terms"))
+    kept = terms.groupBy("term").count().where(F.col("count") >= math.ceil(least * n))
+    banded = F.col("count") <= max(1, math.floor(most * n))
+    common = F.sort_array(F.collect_list(F.when(~banded, F.struct("count", "term"))))
+    return _stored(kept.agg(F.collect_list(F.when(banded, F.col("term"))).alias("terms"),
+                            F.transform(common, lambda c: c["term"]).alias("common")))
 
 
 def _place(bounds: list[int], value: Column) -> Column:
@@ -103,12 +111,21 @@ def as_text(hashes: Column) -> Column:
 def fingerprints(rows: DataFrame, text_cols: list[str], band: DataFrame) -> DataFrame:
     """``rows`` with a fingerprint ``<column>_print`` in place of each text.
 
-    ``band`` is the lexicon; every task gets it as one array, so no word is shuffled.
+    ``band`` is the lexicon; every task gets it as two arrays, so no word is shuffled.
     """
     kept = [c for c in rows.columns if c not in text_cols]
+    terms, common = band.select("terms").scalar(), band.select("common").scalar()
+
+    def filled(words: Column, own: Column) -> Column:
+        # The common words of the text, in the order of the lexicon.
+        more = F.slice(F.array_intersect(common, words), F.lit(1), F.lit(FEWEST) - F.size(own))
+        return F.when(F.size(own) < FEWEST, F.concat(own, more)).otherwise(own)
+
     # The terms are found in a step of their own, once for all subsets.
     found = rows.select(
-        *kept, *(F.array_intersect(word_hashes(F.col(c)), band.scalar()).alias(f"_{c}_terms") for c in text_cols),
+        *kept, *text_cols, *(F.array_intersect(word_hashes(F.col(c)), terms).alias(f"_{c}_terms") for c in text_cols))
+    found = found.select(
+        *kept, *(filled(word_hashes(F.col(c)), F.col(f"_{c}_terms")).alias(f"_{c}_terms") for c in text_cols),
         *(F.hash(F.lower(F.col(c))).alias(f"_{c}_hash") for c in text_cols))
     return found.select(*kept, *(_subset_hashes(F.col(f"_{c}_terms"), F.col(f"_{c}_hash")).alias(f"{c}_print")
                                  for c in text_cols))

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import bpe, decontaminate, imatch, infill, language_id, ngram_lm, pii, quality, simhash, token_files,
-                          url_trust, warc
+from postlens.llm import (bpe, decontaminate, imatch, infill, language_id, ngram_lm, pii, quality, simhash,
+                          token_files, url_trust, warc)
 from postlens.sources.tables import read_table
 
 

@@ -44,6 +44,8 @@ CANDIDATE = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++(?:@|\x20?[(\[]at[)
 MAIL_PROVIDERS = "gmail|googlemail|yahoo|hotmail|outlook|icloud|gmx|aol|proton|mail"
 NUMBER_PREFIXES = "0[1-9]|1-?800|555"
 CUES = "mail|contact|phone|tel|call|fax|mobile|cell|ssn|passport|reach|write to"
+#: Matches whose places are added up at once.
+STRETCH = 100
 #: Characters before a candidate in which the context labeler looks for cues.
 CONTEXT_CHARS = 30
 LABELERS = ("form", "gazetteer", "context")
@@ -55,20 +57,45 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def _placed(text: Column, found: Column, pattern: str) -> Column:
-    """Matches as (start, end, value), in code points; the texts between matches
-    give their places."""
-    between = F.transform(F.split(text, pattern, -1), F.length)
-    pairs = F.arrays_zip(between.alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+def _placed(docs: DataFrame, text: Column, found: dict[str, str]) -> DataFrame:
+    """``docs`` with the matches in each column of ``found``, {column: pattern}, as
+    (start, end, value) in code points; null if there are none.
 
-    def step(state, pair):
-        begin = state["at"] + pair["gap"]
-        end = begin + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
-            begin.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("spans"))
-
-    return F.when(F.size(found) > 0, F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, step)["spans"])
+    The texts between matches give their places.  A text may have very many matches, so
+    places are added up for short stretches first: growing one long array match by match
+    takes a time that grows with its square.  Each step is a column that the next one
+    uses more than once, which keeps Spark from working it out again for every match.
+    """
+    def pairs(name: str, pattern: str) -> Column:
+        between = F.transform(F.split(text, pattern, -1), F.length)
+        both = F.arrays_zip(between.alias("gap"), F.col(name).alias("value"))
+        return F.when(F.size(name) > 0, F.filter(both, lambda p: p["value"].isNotNull()))
+
+    def stretches(name: str) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(name), F.lit(STRETCH)), lambda i: F.slice(name, i, STRETCH))
+
+    def begun(name: str) -> Column:
+        def step(state, part):
+            length = F.aggregate(part, F.lit(0), lambda n, p: n + p["gap"] + F.length(p["value"]))
+            return F.struct((state["at"] + length).alias("at"), F.concat(state["begin"], F.array(state["at"])).alias("begin"))
+        return F.aggregate(name, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begin")), step)["begin"]
+
+    def spans(name: str) -> Column:
+        def within(part, begin):
+            start = F.struct(begin.alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+
+            def step(state, pair):
+                first = state["at"] + pair["gap"]
+                end = first + F.length(pair["value"])
+                return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
+                    first.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("spans"))
+            return F.aggregate(part, start, step)["spans"]
+        return F.when(F.col(name).isNotNull(), F.flatten(F.zip_with(name, f"{name}_begin", within)))
+
+    docs = docs.withColumns({name: pairs(name, pattern) for name, pattern in found.items()})
+    docs = docs.withColumns({name: F.when(F.col(name).isNotNull(), stretches(name)) for name in found})
+    docs = docs.withColumns({f"{name}_begin": begun(name) for name in found})
+    return docs.withColumns({name: spans(name) for name in found}).drop(*(f"{name}_begin" for name in found))
 
 
 def _luhn(digits: Column) -> Column:
@@ -108,18 +135,34 @@ def base_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     some = {k: text.contains(NEEDS[k]) if k in NEEDS else F.lit(True) for k in KINDS}
     out = docs.withColumns({f"_{k}": F.when(some[k], _matches(text, PATTERNS[k])) for k in KINDS})
-    out = out.withColumns({f"_{k}": _placed(text, F.col(f"_{k}"), PATTERNS[k]) for k in KINDS})
+    out = _placed(out, text, {f"_{k}": PATTERNS[k] for k in KINDS})
     kept = [F.coalesce(_checked(k, F.col(f"_{k}")), F.array().cast(SPANS)) for k in KINDS]
     return out.withColumn("base", F.concat(*kept)).drop(*(f"_{k}" for k in KINDS))
 
 
+def _cover(spans: Column) -> Column:
+    """Bytes as long as the text up to the last of some ordered spans, ``x`` where one lies."""
+    def piece(s: Column, before: Column) -> Column:
+        return F.when(s.isNotNull(), F.concat(F.repeat(F.lit(" "), s["start"] - before),
+                                              F.repeat(F.lit("x"), s["end"] - s["start"])))
+
+    ends = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
+    return F.array_join(F.zip_with(spans, ends, piece), "").cast("binary")
+
+
 def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs``, which have ``base`` spans, with column ``candidates``: spans with the
     labelers' votes and their features.  ``known`` is null for spans apart from the base
     spans; else it says whether one that they overlap is of the same kind."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = docs.withColumn("_found", _matches(text, CANDIDATE))
-    found = found.withColumn("_found", _placed(text, F.col("_found"), CANDIDATE))
+    found = _placed(found, text, {"_found": CANDIDATE})
+    # Cutting bytes takes the same time anywhere in a text, however many spans it has.
+    found = found.withColumns({f"_on_{k}": F.when(F.col("_found").isNotNull(), _cover(of_kind(F.col("base"), k)))
+                               for k in KINDS})
+
+    def on(kind: str, s: Column) -> Column:
+        return F.substring(F.col(f"_on_{kind}"), s["start"] + 1, s["end"] - s["start"]).cast("string").contains("x")
 
     def judged(s: Column) -> Column:
         value, digits = F.lower(s["value"]), F.length(F.regexp_replace(s["value"], "[^0-9]", ""))
@@ -127,9 +170,11 @@ def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
         first = F.greatest(F.lit(1), s["start"] + 1 - CONTEXT_CHARS)
         before = F.lower(F.substring(text, first, s["start"] + 1 - first))
         kind = F.when(mail, "email").otherwise("phone")
-        over = F.filter("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        same = F.when(mail, on("email", s)).otherwise(on("phone", s))
+        other = F.when(mail, on("phone", s)).otherwise(on("email", s)) | on("ip", s) | on("card", s)
         return F.struct(
-            F.when(F.size(over) > 0, F.exists(over, lambda b: b["kind"] == kind)).alias("known"), kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+            F.when(same, True).when(other, False).alias("known"), kind.alias("kind"),
+            s["start"].alias("start"), s["end"].alias("end"),
             F.when(mail, value.rlike("[a-z0-9-]\\.[a-z]{2,}$")).otherwise(digits.between(9, 12)).alias("form"),
             F.when(mail, value.rlike(f"(?:{MAIL_PROVIDERS})[0-9]*\\.")).otherwise(
                 value.rlike(f"^[(]?(?:{NUMBER_PREFIXES})|[^0-9]555[^0-9]")).alias("gazetteer"),
@@ -137,7 +182,8 @@ def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.least(F.floor(digits / 3), F.lit(5)).cast("int").alias("digits"),
             F.length(F.regexp_extract(value, "[0-9]*+$", 0)).alias("last"))
 
-    return found.withColumn("candidates", F.when(F.col("_found").isNotNull(), F.transform("_found", judged))).drop("_found")
+    return found.withColumn("candidates", F.when(F.col("_found").isNotNull(), F.transform("_found", judged))).drop(
+        "_found", *(f"_on_{k}" for k in KINDS))
 
 
 def estimate(votes: dict[tuple[bool, ...], int], prior: float = 0.1, steps: int = 100,
@@ -250,14 +296,17 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.9, id_col: st
 def mask_documents(docs: DataFrame, min_probability: float = 0.9, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in their texts masked; null texts stay null.
 
-    The texts are searched twice, to train and to mask, rather than moved to join
-    them with what was found.
+    The rows are stored together with what was found in them, so that each text is
+    searched once, to train on and to mask.
     """
     source = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).cast("string").alias("text"))
-    found = candidates(base_spans(source))
+    path = run_dir(docs.sparkSession, "masked_documents")
+    candidates(base_spans(source)).drop("text").write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    text = F.col("row")[text_col].cast("string")
     spans = found.withColumn("spans", all_spans(train_on(found), min_probability))
-    return spans.withColumn("text", masked(F.col("text"), F.col("spans"))).select(
-        *(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
+    return spans.select(*(masked(text, F.col("spans")).alias(c) if c == text_col else F.col("row")[c].alias(c)
+                          for c in docs.columns))
 
 
 def listed(spans: Column) -> Column:

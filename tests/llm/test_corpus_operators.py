@@ -124,6 +124,13 @@ def test_an_item_with_one_changed_word_is_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in range(21)]
 
 
+def test_a_short_item_is_found_only_by_itself(spark):
+    items = spark.createDataFrame([(1, "yes"), (2, "fine day")], "item_id long, text string")
+    found = decontaminate.contaminated(table(spark, ["oh yes it is a fine day", "Yes!", "day", "a fine day"]),
+                                       decontaminate.benchmark_items(items)).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)]
+
+
 def test_words_kept_in_order_match_edit_distance():
     pick = random.Random(3)
     for _ in range(300):
@@ -365,6 +372,14 @@ def test_masked_texts(spark):
     assert got[0].fingerprint == "x"
 
 
+def test_a_text_with_very_many_addresses_is_masked(spark):
+    """All addresses are made up."""
+    parts = [f"a{i}@mail.example" if i % 3 else f"10.0.{i % 256}.1" if i % 2 else f"Ü{i}" for i in range(6000)]
+    marks = ["[EMAIL]" if "@" in p else "[IP]" if "." in p else p for p in parts]
+    rows = spark.createDataFrame([(1, " ".join(parts))], "doc_id long, text string")
+    assert pii.mask_documents(rows).first().text == " ".join(marks)
+
+
 def test_estimated_reliabilities_follow_the_votes():
     belief = pii.estimate({(True, True, True): 90, (True, True, False): 10, (False, False, False): 800, (False, False, True): 100})
     assert belief[True, True, True] > 0.95 and belief[False, False, False] < 0.05
@@ -400,6 +415,40 @@ def test_fingerprints_beside_an_edit_and_the_next_text(spark):
     assert sum(got[i].near_edited for i in range(60)) > 3 * sum(got[i].near_next for i in range(60))
 
 
+def test_near_copies_in_a_hot_group_are_recognised(spark):
+    """A third of the texts are copies of one, each with another word changed."""
+    copies = [sentence(1).split() for _ in range(60)]
+    for i, words in enumerate(copies):
+        words[i] = f"changed{i}"
+    texts = [" ".join(w) for w in copies] + [sentence(i) for i in range(100, 220)]
+    rows = table(spark, texts).select("doc_id", "text")
+    prints = {r.doc_id: r.text_print for r in imatch.fingerprints(rows, ["text"], imatch.lexicon(rows)).collect()}
+    plain = plain_prints(spark, texts)
+    assert [prints[i] for i in range(len(texts))] == plain
+
+    def alike(a, b):
+        some = [(x, y) for x, y in zip(prints[a], prints[b]) if x or y]
+        return sum(x == y for x, y in some) / len(some)
+
+    assert np.mean([alike(i, i + 1) for i in range(59)]) > 0.7
+    assert np.mean([alike(i, i + 1) for i in range(60, 179)]) < 0.2
+
+
+def plain_prints(spark, texts):
+    """The fingerprints of texts with a plain choice of words; only hashes are left to Spark."""
+    split = [re.split(r"\s+", t.lower()) for t in texts]
+    count = Counter(w for words in split for w in set(words))
+    hashes = {r.w: r.h for r in spark.createDataFrame([(w,) for w in count], "w string").selectExpr("w", "xxhash64(w) h").collect()}
+    out = []
+    for words in split:
+        known = sorted((count[w], hashes[w]) for w in set(words) if count[w] >= math.ceil(0.005 * len(texts)))
+        terms = [h for c, h in known if c <= 0.2 * len(texts)]
+        terms += [h for c, h in known if c > 0.2 * len(texts)][:max(0, imatch.FEWEST - len(terms))]
+        out.append([sorted(h for h in terms if h % imatch.SUBSETS == k) for k in range(imatch.SUBSETS)])
+    rows = spark.createDataFrame([(i, parts) for i, parts in enumerate(out)], "i int, parts array<array<long>>")
+    return [r.p for r in rows.selectExpr("i", "transform(parts, p -> if(size(p) = 0, 0, hash(p))) p").orderBy("i").collect()]
+
+
 def test_next_row_with_null_and_repeated_ids(spark):
     rows = spark.createDataFrame([(None, "a"), (1, "b"), (1, "b"), (7, "c")], "id long, v string")
     got = sorted((r.id or 0, r.v, r.n) for r in imatch.with_next(rows, "id", {"n": "v"}).collect())
