@@ -17,13 +17,12 @@ from postlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: null texts and those without letters.
+    """Drop documents in no language that the labelled ones are in, and those without letters.
     Without any labelled document there is no model, and the letters alone decide."""
     model = language_id.fit(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language_id.predict(docs, model, keep=[F.struct(*docs.columns).alias("row")])
-    return judged.where("lang_pred <> 'und'").select("row.*")
+    return language_id.recognised(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
