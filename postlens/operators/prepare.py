@@ -115,6 +115,17 @@ def prepare_posts(lines: DataFrame, feeds: DataFrame, stop_words: DataFrame) ->
     return project_clean_columns(tokens)
 
 
+def prepare_exported_posts(lines: DataFrame, feeds: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The clean post table from lines of CSV exports, with ``raw_id``, the id as printed.
+
+    Posts are told apart by that text, so those whose ids are no numbers stay apart; lines
+    without an id are one group.
+    """
+    first = keep_first(with_feed_rank(lines, feeds), "raw_id", merge_order())
+    tokens = add_tokens(first, {"tweet_tokenize": "tweet", "user_tokenize": "user_description"}, stop_words)
+    return tokens.select("raw_id", *CLEAN_COLUMNS)
+
+
 def attach_post_text(top: DataFrame, lines: DataFrame, feeds: DataFrame,
                      max_rows: int = 100_000) -> DataFrame:
     """Attach the text of each ranked post's first export line.

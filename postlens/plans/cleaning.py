@@ -4,10 +4,12 @@ table, and the CSV interchange round trips."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators import prepare as P
 from postlens.operators import reports as R
 from postlens.plans.common import run_report
+from postlens.schema import EXPORT_COLUMNS
 from postlens.session import path_exists, run_dir
 from postlens.sources.csv_io import (encode_clean_posts, read_clean_posts, read_counts, read_exports,
                                      write_clean_posts, write_counts, write_merged_posts)
@@ -95,17 +97,21 @@ def word_counts_by_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_report(spark, "word_counts_by_feed", out)
 
 
-
 def prepare_posts_from_exports(spark: SparkSession, exports_dir: str, tables_dir: str,
-                               out_dir: str, overwrite: bool = False) -> DataFrame:
-    """The clean table straight from the CSV export files listed in the
-    export table, stored under ``out_dir`` like :func:`prepare_posts_to`."""
+                               out_dir: str, overwrite: bool = False, append: bool = False) -> DataFrame:
+    """The clean table straight from the CSV export files listed in the export table,
+    with each post's printed id in ``raw_id``.
+
+    It is stored under ``out_dir`` like that of :func:`prepare_posts_to`, beside one merged
+    CSV of all lines (``merged_csv``); an existing one is added to if ``append`` is set.
+    """
     mode = "overwrite" if overwrite else "errorifexists"
     if not overwrite and path_exists(spark, f"{out_dir}/posts"):
         raise FileExistsError(f"{out_dir}/posts exists; pass overwrite=True to replace it")
     feeds = read_feeds(spark, tables_dir)
     lines = read_exports(spark, exports_dir, feeds)
-    clean = P.prepare_posts(lines, feeds, read_stop_words(spark, tables_dir))
+    write_merged_posts(lines.withColumn("tweet_id", F.col("raw_id")).select(*EXPORT_COLUMNS), f"{out_dir}/merged_csv", append)
+    clean = P.prepare_exported_posts(lines, feeds, read_stop_words(spark, tables_dir))
     clean.write.mode(mode).parquet(f"{out_dir}/posts")
     stored = spark.read.parquet(f"{out_dir}/posts")
     write_clean_posts(stored, f"{out_dir}/posts_csv", mode)

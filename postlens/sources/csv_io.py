@@ -61,7 +61,8 @@ def read_raw_posts(spark: SparkSession, paths: str | list[str],
     lines repeated inside merged files are dropped.  Each line gets the
     export file it came from (``file_path``) and its position in that file
     (``line_no``, 2 for the first data line), because multi-line files are
-    read whole by one task in file order.
+    read whole by one task in file order.  ``raw_id`` is the post id as printed,
+    which tells posts apart even where ``tweet_id`` cannot be read as a number.
     """
     df = (spark.read.options(header=True, multiLine=True, escape='"', mode="PERMISSIVE",
                               nullValue=_READ_NULL)
@@ -81,7 +82,8 @@ def read_raw_posts(spark: SparkSession, paths: str | list[str],
     df = df.join(first, "file_path").withColumn(
         "line_no", (F.col("_pos") - F.col("_first") + 2).cast("long"))
     df = df.where(F.col("tweet_id").isNull() | (F.col("tweet_id") != F.lit("tweet_id")))
-    return df.select(*[_convert(c) for c in EXPORT_COLUMNS], "file_path", "line_no")
+    return df.select(*[_convert(c) for c in EXPORT_COLUMNS], "file_path", "line_no",
+                     F.nullif("tweet_id", F.lit("")).alias("raw_id"))
 
 
 def write_raw_posts(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -167,7 +169,7 @@ def read_exports(spark: SparkSession, exports_dir: str, feeds: DataFrame) -> Dat
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*EXPORT_COLUMNS, "feed_id", "line_no")
+    return out.select(*EXPORT_COLUMNS, "feed_id", "line_no", "raw_id")
 
 
 def write_exports(lines: DataFrame, feeds: DataFrame, exports_dir: str) -> None:

@@ -127,3 +127,16 @@ def test_merging_again_adds_lines_only_when_asked(spark, sf_small, scratch):
     rows = list(csv.reader(io.StringIO(merged, newline="")))
     headers = [i for i, r in enumerate(rows) if r[0] == "created_at"]
     assert headers == [0] and len(rows) == 2 * n + 1
+
+
+def test_posts_with_unreadable_ids_stay_apart(spark, scratch):
+    from postlens.operators.prepare import prepare_exported_posts
+
+    with open(f"{scratch}/feed.csv", "w") as f:
+        f.write("tweet_id,tweet,source\nabc,made up,\nabd,also made up,web\nabc,a later copy,web\n,no id,web\n,none,web\n5,five,web\n")
+    lines = read_raw_posts(spark, f"{scratch}/feed.csv").withColumn("feed_id", F.lit(1)).drop("file_path")
+    feeds = spark.createDataFrame([(1, "feed.csv", 1)], "feed_id int, file_path string, feed_rank int")
+    stop = spark.createDataFrame([("up", "en")], "word string, lang string")
+    got = {r.raw_id: (r.tweet_id, r.source, r.tweet_tokenize) for r in prepare_exported_posts(lines, feeds, stop).collect()}
+    assert got == {"abc": (None, None, ["made"]), "abd": (None, "web", ["also", "made"]), None: (None, "web", ["no", "id"]),
+                   "5": (5, "web", ["five"])}
