@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.tags import post_mentions
 from postlens.session import run_dir
-from postlens.sources.versioned import remove_own
+from postlens.sources.runs import remove_own
 
 MAX_BROADCAST_NODES = 1_000_000
 

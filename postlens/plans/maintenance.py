@@ -1,68 +1,62 @@
 """Jobs that change stored tables: insert newly exported posts, refresh
 engagement counts, keep author profiles current, and prepare the clean table
-one export at a time so that a stopped run can resume."""
+one export at a time so that a stopped run can resume.
 
-from __future__ import annotations
+A job never writes into the table it starts from: its result goes to a new folder
+through Spark's own writer, so a failed run leaves the stored table as it was.
+"""
 
-import uuid
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import maintenance as M
 from postlens.operators.prepare import prepare_posts
-from postlens.schema import CLEAN_COLUMNS
+from postlens.schema import CLEAN_COLUMNS, RAW_SCHEMA
 from postlens.session import run_dir
+from postlens.sources.runs import finished, write_once
 from postlens.sources.tables import read_feed_posts, read_feeds, read_posts, read_stop_words
-from postlens.sources.versioned import (commit_rename, list_dir, read_latest, write_version)
 
 
-def _stored_posts(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
-    """The stored clean table, seeded from the post table on first use."""
-    current = read_latest(spark, table_dir)
-    if current is None:
-        write_version(spark, read_posts(spark, tables_dir).select(*CLEAN_COLUMNS), table_dir)
-        current = read_latest(spark, table_dir)
-    return current
+def _stored(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None) -> DataFrame:
+    path = out_dir or run_dir(spark, job) + "/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
 
+def _clean_posts(spark: SparkSession, tables_dir: str, stored: str | None) -> DataFrame:
+    posts = spark.read.parquet(stored) if stored else read_posts(spark, tables_dir)
+    return posts.select(*CLEAN_COLUMNS)
 
-def upsert_clean_posts_job(spark: SparkSession, tables_dir: str,
-                           table_dir: str | None = None) -> DataFrame:
-    """Insert the posts prepared from the exports that the stored clean table
-    does not hold yet; the table's earlier rows win.  Committed as a new
-    version, so a failed run leaves the stored table unchanged."""
-    table_dir = table_dir or run_dir(spark, "upsert_clean_posts") + "/posts"
-    target = _stored_posts(spark, tables_dir, table_dir)
+
+def upsert_clean_posts_job(spark: SparkSession, tables_dir: str, stored: str | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """The clean table with the posts prepared from the exports that it does not hold
+    yet; its own rows win.  It starts from the folder ``stored``, or else from the post
+    table, and writes to ``out_dir``, which must not exist."""
     source = prepare_posts(read_feed_posts(spark, tables_dir), read_feeds(spark, tables_dir),
                            read_stop_words(spark, tables_dir))
-    write_version(spark, M.insert_new_posts(target, source), table_dir)
-    return read_latest(spark, table_dir)
-
-
-def refresh_engagement_job(spark: SparkSession, tables_dir: str,
-                           table_dir: str | None = None) -> DataFrame:
-    """Refresh likes and reposts of the stored clean table from the most
-    recently collected export lines; returns (tweet_id, likes,
-    retweet_count, updated)."""
-    table_dir = table_dir or run_dir(spark, "refresh_engagement") + "/posts"
-    target = _stored_posts(spark, tables_dir, table_dir)
-    refreshed = M.refresh_engagement(target, read_feed_posts(spark, tables_dir),
+    merged = M.insert_new_posts(_clean_posts(spark, tables_dir, stored), source)
+    return _stored(spark, merged, "upsert_clean_posts", out_dir)
+
+
+def refresh_engagement_job(spark: SparkSession, tables_dir: str, stored: str | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Likes and reposts of the clean table refreshed from the most recently collected
+    export lines; returns (tweet_id, likes, retweet_count, updated)."""
+    refreshed = M.refresh_engagement(_clean_posts(spark, tables_dir, stored), read_feed_posts(spark, tables_dir),
                                      read_feeds(spark, tables_dir))
-    version = write_version(spark, refreshed, table_dir)
-    stored = spark.read.parquet(f"{table_dir}/v={version}")
-    return stored.select("tweet_id", "likes", "retweet_count", "updated")
+    return _stored(spark, refreshed, "refresh_engagement", out_dir).select("tweet_id", "likes", "retweet_count", "updated")
 
 
-def author_profiles_latest_job(spark: SparkSession, tables_dir: str,
-                               table_dir: str | None = None) -> DataFrame:
-    """Current author profiles, upserted by user_id into a stored author table."""
-    table_dir = table_dir or run_dir(spark, "author_profiles_latest") + "/authors"
-    updates = M.author_profiles_latest(read_feed_posts(spark, tables_dir),
-                                       read_feeds(spark, tables_dir))
-    existing = read_latest(spark, table_dir)
-    merged = updates if existing is None else M.upsert_by_key(existing, updates, "user_id")
-    write_version(spark, merged, table_dir)
-    return read_latest(spark, table_dir)
+def author_profiles_latest_job(spark: SparkSession, tables_dir: str, stored: str | None = None,
+                               out_dir: str | None = None) -> DataFrame:
+    """Current author profiles, put by user_id into the author table ``stored``, if given."""
+    merged = M.author_profiles_latest(read_feed_posts(spark, tables_dir), read_feeds(spark, tables_dir))
+    if stored:
+        merged = M.upsert_by_key(spark.read.parquet(stored), merged, "user_id")
+    return _stored(spark, merged, "author_profiles_latest", out_dir)
 
 
 # ---------------------------------------------------------------- resumable preparation
@@ -78,53 +72,36 @@ def _export_steps(spark: SparkSession, tables_dir: str) -> list[tuple[str, int |
     return [(f"feed={r.feed_id}", r.feed_id) for r in rows] + [(UNLISTED, None)]
 
 
-def _committed(spark: SparkSession, table_dir: str) -> list[str]:
-    return [n for n in list_dir(spark, table_dir) if n.startswith("feed=") or n == UNLISTED]
-
-
-def _read_parts(spark: SparkSession, table_dir: str, parts: list[str]) -> DataFrame | None:
-    if not parts:
-        return None
-    return spark.read.parquet(*[f"{table_dir}/{p}" for p in parts])
-
-
 def prepare_by_export(spark: SparkSession, tables_dir: str, table_dir: str,
                       stop_after: int | None = None) -> DataFrame | None:
     """Prepare the clean table one export file at a time, in merge order.
 
-    Each file adds only posts whose id (null included) the table does not
-    hold yet; its additions are written to a staging folder and committed by
-    one rename, which also records the file as done.  A rerun skips committed
-    files and redoes an unfinished one from scratch, so however often the run
-    is stopped, the final table equals a single full preparation.
-    ``stop_after`` ends the run after that many newly committed files.
+    The lines are stored by export once.  Each export then adds only posts whose id (null
+    included) the table does not hold yet.  A rerun skips finished exports and does an
+    unfinished one anew, so however often the run is stopped, the final table equals a
+    single full preparation.  ``stop_after`` ends the run after that many exports.
     """
-    lines = read_feed_posts(spark, tables_dir)
-    feeds = read_feeds(spark, tables_dir)
-    stop = read_stop_words(spark, tables_dir)
-    done = set(_committed(spark, table_dir))
-    finished = 0
-    listed = [fid for _, fid in _export_steps(spark, tables_dir) if fid is not None]
-    for name, feed_id in _export_steps(spark, tables_dir):
-        if name in done:
-            continue
-        if stop_after is not None and finished >= stop_after:
-            break
-        if feed_id is None:
-            part = lines.where(~F.col("feed_id").isin(*listed)) if listed else lines
-        else:
-            part = lines.where(F.col("feed_id") == feed_id)
-        fresh = prepare_posts(part, feeds, stop)
-        held = _read_parts(spark, table_dir, sorted(done))
-        if held is not None:
-            ids = held.select(F.col("tweet_id").alias("_held"))
-            fresh = fresh.join(ids, fresh["tweet_id"].eqNullSafe(ids["_held"]), "left_anti")
-        staging = f"{table_dir}/_staging/{name}-{uuid.uuid4().hex}"
-        fresh.write.mode("errorifexists").parquet(staging)
-        commit_rename(spark, staging, f"{table_dir}/{name}")
-        done.add(name)
-        finished += 1
-    return _read_parts(spark, table_dir, sorted(done))
+    feeds, stop = read_feeds(spark, tables_dir), read_stop_words(spark, tables_dir)
+    steps = _export_steps(spark, tables_dir)
+    listed = [feed_id for _, feed_id in steps if feed_id is not None]
+    by_export = write_once(read_feed_posts(spark, tables_dir), f"{table_dir}/lines", partition_by="feed_id")
+    lines = spark.read.schema(RAW_SCHEMA).parquet(by_export)
+    parts: list[str] = []
+    left = len(steps) if stop_after is None else stop_after
+    for name, feed_id in steps:
+        done = finished(spark, f"{table_dir}/posts/{name}")
+        if done is None:
+            if not left:
+                break
+            left -= 1
+            mine = F.col("feed_id") == feed_id if feed_id is not None else ~F.col("feed_id").isin(*listed)
+            fresh = prepare_posts(lines.where(mine), feeds, stop)
+            if parts:
+                ids = spark.read.parquet(*parts).select(F.col("tweet_id").alias("_held"))
+                fresh = fresh.join(ids, fresh["tweet_id"].eqNullSafe(ids["_held"]), "left_anti")
+            done = write_once(fresh, f"{table_dir}/posts/{name}")
+        parts.append(done)
+    return spark.read.parquet(*parts) if parts else None
 
 
 def resume_prepare_after_stop_job(spark: SparkSession, tables_dir: str,

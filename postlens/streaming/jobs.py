@@ -134,9 +134,8 @@ def stream_author_sessions(spark: SparkSession, source_dir: str, tables_dir: str
     sink = f"{out_dir}/sessions"
     run_stream(sessions, out_dir, "complete", lambda df, bid: write_batch(df, sink, bid))
     rows = read_batches(spark, sink, "user_id bigint, session_start timestamp_ntz, "
-                        "session_end timestamp_ntz, n_posts bigint")
-    last = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == last).drop("batch_id").orderBy("user_id", "session_start")
+                        "session_end timestamp_ntz, n_posts bigint", last_only=True)
+    return rows.drop("batch_id").orderBy("user_id", "session_start")
 
 
 def stream_state_retweets(spark: SparkSession, source_dir: str, tables_dir: str,
@@ -192,9 +191,8 @@ def stream_top_liked(spark: SparkSession, source_dir: str, tables_dir: str, out_
         write_batch(ranked.select("rank", "tweet_id", "likes"), ranking_dir, bid)
 
     run_stream(newest, out_dir, "append", on_batch)
-    rows = read_batches(spark, ranking_dir, "rank int, tweet_id bigint, likes bigint")
-    last = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == last).drop("batch_id").orderBy("rank")
+    rows = read_batches(spark, ranking_dir, "rank int, tweet_id bigint, likes bigint", last_only=True)
+    return rows.drop("batch_id").orderBy("rank")
 
 
 def stream_late_lines(spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str,

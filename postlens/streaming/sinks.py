@@ -1,34 +1,26 @@
 """Exactly-once sinks for the streaming jobs.
 
-Every micro-batch is written to a staging folder and committed by renaming
-it to its own ``batch_id=<n>`` folder.  A restarted query replays the same
-rows for an unfinished batch id; if that batch was already committed the
-replay writes nothing, so nothing is doubled and nothing is deleted.  Tables that change in
+Every micro-batch has its own ``batch_id=<n>`` folder, written by Spark's own
+committer.  A restarted query replays the same rows for an unfinished batch id;
+if that batch is there already the replay writes nothing, so nothing is doubled
+and nothing is deleted.  Tables that change in
 place keep each batch's changed rows; the current table takes, per key, the
 row of the latest batch.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.session import path_exists
-from postlens.sources.versioned import commit_rename, list_dir
+from postlens.sources.runs import finished, list_dir, write_once
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Commit one micro-batch's rows to the table once."""
-    spark = df.sparkSession
-    final = f"{table_dir}/batch_id={batch_id}"
-    if path_exists(spark, final):
-        return
-    staging = f"{table_dir}/_staging/{batch_id}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    commit_rename(spark, staging, final)
+    """Write one micro-batch's rows to the table once."""
+    write_once(df, f"{table_dir}/batch_id={batch_id}")
 
 
 def run_stream(stream: DataFrame, out_dir: str, output_mode: str,
@@ -44,11 +36,13 @@ def run_stream(stream: DataFrame, out_dir: str, output_mode: str,
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All batches written so far (empty with ``schema`` when there are none)."""
-    if not any(n.startswith("batch_id=") for n in list_dir(spark, table_dir)):
+def read_batches(spark: SparkSession, table_dir: str, schema: str, last_only: bool = False) -> DataFrame:
+    """All batches written so far (empty with ``schema`` when there are none), or the last one."""
+    ids = sorted(int(n[9:]) for n in list_dir(spark, table_dir) if n.startswith("batch_id="))
+    done = [path for i in ids if (path := finished(spark, f"{table_dir}/batch_id={i}"))]
+    if not done:
         return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.option("basePath", table_dir).parquet(f"{table_dir}/batch_id=*")
+    return spark.read.option("basePath", table_dir).parquet(*(done[-1:] if last_only else done))
 
 
 def read_current(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:

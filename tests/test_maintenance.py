@@ -6,7 +6,7 @@ from postlens.operators.prepare import prepare_posts
 from postlens.plans import maintenance
 from postlens.schema import CLEAN_COLUMNS
 from postlens.sources.tables import read_feed_posts, read_feeds, read_stop_words
-from postlens.sources.versioned import commit_rename, read_latest, write_version
+from postlens.sources.runs import finished, write_once
 from tests.oracle import same_rows
 
 
@@ -28,17 +28,15 @@ def test_resume_after_stop_equals_one_full_run(spark, odd_dir, scratch):
 
 
 def test_upsert_rerun_changes_nothing(spark, sf_small, scratch):
-    table = f"{scratch}/upsert"
-    once = maintenance.upsert_clean_posts_job(spark, sf_small, table)
-    twice = maintenance.upsert_clean_posts_job(spark, sf_small, table)
+    once = maintenance.upsert_clean_posts_job(spark, sf_small, out_dir=f"{scratch}/once")
+    twice = maintenance.upsert_clean_posts_job(spark, sf_small, f"{scratch}/once", f"{scratch}/twice")
     assert _same(once, twice)
     assert once.groupBy("tweet_id").count().where("count > 1").count() == 0
 
 
 def test_refresh_rerun_changes_nothing(spark, sf_small, scratch):
-    table = f"{scratch}/refresh"
-    once = maintenance.refresh_engagement_job(spark, sf_small, table)
-    twice = maintenance.refresh_engagement_job(spark, sf_small, table)
+    once = maintenance.refresh_engagement_job(spark, sf_small, out_dir=f"{scratch}/once")
+    twice = maintenance.refresh_engagement_job(spark, sf_small, f"{scratch}/once", f"{scratch}/twice")
     assert sorted(map(tuple, once.select("tweet_id", "likes", "retweet_count").collect())) == \
         sorted(map(tuple, twice.select("tweet_id", "likes", "retweet_count").collect()))
 
@@ -70,21 +68,26 @@ def test_quarantine_and_passed_lines_partition_the_input(spark, odd_dir):
 def test_resume_ignores_a_half_written_file(spark, odd_dir, scratch):
     table = f"{scratch}/posts"
     maintenance.prepare_by_export(spark, odd_dir, table, stop_after=1)
-    # A stop in the middle of the next file leaves uncommitted staging output behind.
+    # A stop in the middle of each other export leaves files without the mark behind.
     leftover = read_feed_posts(spark, odd_dir).limit(5).select("tweet_id")
-    leftover.write.parquet(f"{table}/_staging/feed=2-interrupted")
+    for step in ("feed=1", "feed=2", "feed=3", "unlisted"):
+        leftover.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+            f"{table}/posts/{step}/0-interrupted")
     final = maintenance.prepare_by_export(spark, odd_dir, table)
     full = prepare_posts(read_feed_posts(spark, odd_dir), read_feeds(spark, odd_dir),
                          read_stop_words(spark, odd_dir))
     assert _same(final, full)
 
 
-def test_second_writer_of_a_version_fails_and_changes_nothing(spark, scratch):
-    table = f"{scratch}/versions"
-    write_version(spark, spark.range(3), table)
-    spark.range(5).write.parquet(f"{table}/_staging/late")
-    with pytest.raises(FileExistsError):
-        commit_rename(spark, f"{table}/_staging/late", f"{table}/v=1")
-    assert read_latest(spark, table).count() == 3
-    assert write_version(spark, spark.range(4), table) == 2
-    assert read_latest(spark, table).count() == 4
+def test_a_finished_step_is_not_written_again(spark, scratch):
+    first = write_once(spark.range(3), f"{scratch}/step")
+    assert write_once(spark.range(5), f"{scratch}/step") == first == finished(spark, f"{scratch}/step")
+    assert spark.read.parquet(first).count() == 3
+
+
+def test_a_failed_run_leaves_the_stored_table_as_it_was(spark, sf_small, scratch):
+    once = maintenance.author_profiles_latest_job(spark, sf_small, out_dir=f"{scratch}/once")
+    with pytest.raises(Exception):
+        maintenance.author_profiles_latest_job(spark, sf_small, f"{scratch}/once", f"{scratch}/once")
+    again = maintenance.author_profiles_latest_job(spark, sf_small, f"{scratch}/once", f"{scratch}/twice")
+    assert same_rows(spark.read.parquet(f"{scratch}/once"), again) and once.count() == again.count()
