@@ -97,37 +97,3 @@ __all__ = [
     "run_dir",
     "shared_dir",
 ]
-
-
-
-_SHIPPED_APPS: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (as ``--py-files``
-    would), for the few operators that run pandas code inside tasks.
-
-    A zip of the package is written to the shared folder and added once per
-    application.
-    """
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED_APPS:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    path = run_dir(spark, "pyfiles") + "/postlens.zip"
-    local = local_path(path)
-    if "://" in path and not path.startswith("file:"):
-        raise RuntimeError("install postlens on the workers to run its pandas operators")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-        root = os.path.dirname(pkg_dir)
-        for folder, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, root))
-    spark.sparkContext.addPyFile(local)
-    _SHIPPED_APPS.add(app)

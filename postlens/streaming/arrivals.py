@@ -1,29 +1,19 @@
 """Export lines as a stream, and the two per-post views every streaming job
 builds on: the first arrival of each post and its latest arrival.
 
-Lines arrive in ascending ``collected_at`` order, one folder of Parquet files
-per delivery.  Each post id's state lives in Spark's state store (keyed by
-``tweet_id``, checkpointed with the query), so a restarted query resumes with
-exactly the posts it had already seen.  The per-key functions walk a key's
-rows batch by batch and keep only the best row so far, so memory per key
-stays constant however many copies of one post arrive together.
+Lines arrive in ascending ``collected_at`` order, as Parquet files; lines collected at
+the same moment are never split between files.  Each view is one built-in streaming
+aggregate, whose state (checkpointed with the query) holds nothing but the values that a
+job asks for, one set per post.  Copies of a hot post are reduced before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from postlens.functions.columns import to_count
 from postlens.schema import RAW_SCHEMA
-from postlens.session import broadcast_if_small, ship_package
-
-ORDER = ["collected_at", "feed_rank", "line_no"]
+from postlens.session import broadcast_if_small
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -35,99 +25,26 @@ def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: in
             .parquet(source_dir))
 
 
-def with_rank(stream: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Attach each line's export rank with a stream-static join against the
-    (size-checked, broadcast) export table."""
+def _ranked(stream: DataFrame, feeds: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """The asked values of lines with a post id, and what orders them."""
     dim = broadcast_if_small(feeds.select("feed_id", "feed_rank"))
-    return stream.join(dim, "feed_id", "left")
-
-
-def _best(pdfs: Iterator[pd.DataFrame], latest: bool) -> pd.DataFrame | None:
-    """The least (or, with ``latest``, greatest) row of a key under
-    (collected_at, feed_rank, line_no), keeping one row while walking the
-    key's batches.  A missing rank sorts after every rank for the least row
-    and before every rank for the greatest."""
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        cand = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-        if len(cand) == 1:
-            best = cand
-            continue
-        missing = -1 if latest else 2**31
-        at = cand["collected_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-        rank = cand["feed_rank"].fillna(missing).to_numpy(dtype="int64")
-        line = cand["line_no"].to_numpy(dtype="int64")
-        order = np.lexsort((line, rank, at))
-        pick = order[-1] if latest else order[0]
-        best = cand.iloc[[pick]].reset_index(drop=True)
-    return best
-
-
-def first_arrivals(stream: DataFrame, feeds: DataFrame, columns: list[str]) -> DataFrame:
-    """Each non-null post id once, at its first arrival: the line with least
-    (collected_at, feed_rank, line_no).  Emits ``columns`` of that line in
-    the micro-batch where the post is first seen; later copies are dropped.
-    """
-    ship_package(stream.sparkSession)
-    keep = list(dict.fromkeys(["tweet_id", *columns]))
-    ranked = with_rank(stream.where(F.col("tweet_id").isNotNull()), feeds)
-    ranked = ranked.select(*dict.fromkeys(keep + ORDER))
-    out_schema = ", ".join(f"`{c}` {RAW_SCHEMA[c].dataType.simpleString()}" for c in keep)
-
-    def emit_first(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        best = _best(pdfs, latest=False)
-        if best is None:
-            return
-        state.update((True,))
-        yield best[keep]
-
-    return ranked.groupBy("tweet_id").applyInPandasWithState(
-        emit_first, out_schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-
-
-_LATEST_STATE = ("collected_at timestamp_ntz, feed_rank int, line_no bigint, "
-                 "state string, retweets bigint, likes bigint, has_likes boolean")
-CHANGES_SCHEMA = "tweet_id bigint, sign int, state string, retweets bigint, likes bigint, has_likes boolean"
-
-
-def latest_changes(stream: DataFrame, feeds: DataFrame) -> DataFrame:
-    """A changelog of each post's latest arrival (greatest collected_at, then
-    feed_rank, then line_no): when a newer copy arrives, one row retracts
-    the previous copy's values (sign -1) and one adds the new ones (sign +1).
-    Summing signed values per group gives totals in which every post counts
-    once, with its newest state, reposts and likes (truncated counts)."""
-    ship_package(stream.sparkSession)
-    ranked = with_rank(stream.where(F.col("tweet_id").isNotNull()), feeds).select(
-        "tweet_id", *ORDER, "state", to_count("retweet_count").alias("retweets"),
-        to_count("likes").alias("likes"))
-
-    def emit_changes(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = _best(pdfs, latest=True)
-        if best is None:
-            return
-        row = best.iloc[0]
-        rank = -1 if pd.isna(row["feed_rank"]) else int(row["feed_rank"])
-        new_key = (pd.Timestamp(row["collected_at"]), rank, int(row["line_no"]))
-        rows = []
-        if state.exists:
-            old = state.get
-            old_rank = -1 if old[1] is None else old[1]
-            if (pd.Timestamp(old[0]), old_rank, old[2]) >= new_key:
-                return
-            rows.append((key[0], -1, old[3], old[4], old[5], old[6]))
-        rts = None if pd.isna(row["retweets"]) else int(row["retweets"])
-        likes = None if pd.isna(row["likes"]) else int(row["likes"])
-        st = None if row["state"] is None or (isinstance(row["state"], float)) else row["state"]
-        rows.append((key[0], 1, st, rts, likes, likes is not None))
-        state.update((pd.Timestamp(row["collected_at"]).to_pydatetime(), None if rank < 0 else rank,
-                      int(row["line_no"]), st, rts, likes, likes is not None))
-        yield pd.DataFrame(rows, columns=["tweet_id", "sign", "state", "retweets", "likes", "has_likes"])
-
-    return ranked.groupBy("tweet_id").applyInPandasWithState(
-        emit_changes, CHANGES_SCHEMA, _LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
+    return stream.where(F.col("tweet_id").isNotNull()).join(dim, "feed_id", "left").select(
+        "tweet_id", "collected_at", "feed_rank", "line_no", F.struct(*(c.alias(n) for n, c in values.items())).alias("v"))
+
+
+def first_arrivals(stream: DataFrame, feeds: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """(tweet_id, first_collected, *values) of the line with the least (collected_at,
+    feed_rank, line_no) of each non-null post id, a missing rank last.  In update mode a
+    post is emitted, unchanged, with every batch that holds a copy of it."""
+    order = F.struct("collected_at", F.col("feed_rank").isNull(), "feed_rank", "line_no")
+    return _ranked(stream, feeds, values).groupBy("tweet_id").agg(
+        F.min("collected_at").alias("first_collected"), F.min_by("v", order).alias("v")).select(
+        "tweet_id", "first_collected", *(F.col(f"v.{n}").alias(n) for n in values))
+
+
+def latest_arrivals(stream: DataFrame, feeds: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """(tweet_id, *values) of the line with the greatest (collected_at, feed_rank,
+    line_no) of each non-null post id, a missing rank first; emitted as copies come in."""
+    order = F.struct("collected_at", F.col("feed_rank").isNotNull(), "feed_rank", "line_no")
+    return _ranked(stream, feeds, values).groupBy("tweet_id").agg(F.max_by("v", order).alias("v")).select(
+        "tweet_id", *(F.col(f"v.{n}").alias(n) for n in values))

@@ -9,16 +9,18 @@ with the same ``out_dir`` at any point, and returns the sink's current table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.columns import post_day
+from postlens.functions.columns import known_state, post_day, sum_or_zero, to_count
 from postlens.functions.text import hashtags, tokenize
 from postlens.operators.ordered import max_before
 from postlens.operators.prepare import stop_word_list
 from postlens.operators.ranking import top_k
 from postlens.sources.tables import read_feeds, read_stop_words
-from postlens.streaming.arrivals import first_arrivals, latest_changes, read_export_stream
+from postlens.streaming.arrivals import first_arrivals, latest_arrivals, read_export_stream
 from postlens.streaming.sinks import read_batches, read_current, run_stream, write_batch
 
 
@@ -46,31 +48,59 @@ def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_export_stream(spark, source_dir)
 
 
+def _new_posts(spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str, values: dict[str, Column],
+               on_new: Callable[[DataFrame, int], None] | None = None) -> str:
+    """Store the asked values of each post once, in the batch where it first arrives, and
+    hand these to ``on_new``; returns the folder of the stored posts.
+
+    As lines arrive in the order of their collection, a post is new exactly if it was
+    first collected after all posts of earlier batches.
+    """
+    posts_dir, seen_dir = f"{out_dir}/posts", f"{out_dir}/seen"
+
+    def on_batch(df: DataFrame, bid: int) -> None:
+        seen = read_batches(spark, seen_dir, "first_collected timestamp_ntz").where(F.col("batch_id") < bid)
+        last = seen.agg(F.max("first_collected")).first()[0]
+        new = df if last is None else df.where(F.col("first_collected") > F.lit(last).cast("timestamp_ntz"))
+        new = write_batch(new, posts_dir, bid)
+        if on_new is not None:
+            on_new(new, bid)
+        write_batch(new.agg(F.max("first_collected").alias("first_collected")), seen_dir, bid)
+
+    firsts = first_arrivals(read_export_stream(spark, source_dir), read_feeds(spark, tables_dir), values)
+    run_stream(firsts, out_dir, "update", on_batch)
+    return posts_dir
+
+
 def stream_dedup_posts(spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str) -> DataFrame:
     """Each post once, at its first arrival, appended to a sink table."""
     spark = stream_session(spark)
-    cols = ["tweet_id", "feed_id", "line_no", "collected_at", "created_at"]
-    firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir), cols)
-    sink = f"{out_dir}/posts"
-    run_stream(firsts, out_dir, "append", lambda df, bid: write_batch(df, sink, bid))
-    return read_batches(spark, sink, "tweet_id bigint, feed_id int, line_no bigint, "
-                        "collected_at timestamp_ntz, created_at timestamp_ntz").drop("batch_id")
+    names = ["feed_id", "line_no", "collected_at", "created_at"]
+    posts = _new_posts(spark, source_dir, tables_dir, out_dir, {c: F.col(c) for c in names})
+    return read_batches(spark, posts, "tweet_id bigint, feed_id int, line_no bigint, collected_at timestamp_ntz, "
+                        "created_at timestamp_ntz").select("tweet_id", *names)
 
 
-def _counts_job(spark: SparkSession, counts: DataFrame, out_dir: str, keys: list[str],
-                schema: str) -> DataFrame:
-    sink = f"{out_dir}/counts"
-    run_stream(counts, out_dir, "update", lambda df, bid: write_batch(df, sink, bid))
-    return read_current(spark, sink, keys, schema)
+def _counts_job(spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str, values: dict[str, Column],
+                keyed: Callable[[DataFrame], DataFrame], schema: str, count: str = "n_posts") -> DataFrame:
+    """Running counts of the rows that ``keyed`` makes of new posts, by all their columns.
+    Each batch stores its own counts, and the current ones are their sums."""
+    counts_dir = f"{out_dir}/counts"
+
+    def on_new(new: DataFrame, bid: int) -> None:
+        rows = keyed(new)
+        write_batch(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(count)), counts_dir, bid)
+
+    _new_posts(spark, source_dir, tables_dir, out_dir, values, on_new)
+    stored = read_batches(spark, counts_dir, f"{schema}, {count} bigint").drop("batch_id")
+    keys = [c for c in stored.columns if c != count]
+    return stored.groupBy(*keys).agg(F.sum(count).alias(count)).orderBy(*(F.col(c).asc_nulls_last() for c in keys))
 
 
 def stream_daily_posts(spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str) -> DataFrame:
     """Running count of distinct posts per posting day of their first arrival."""
-    spark = stream_session(spark)
-    firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir), ["created_at"])
-    counts = firsts.groupBy(post_day("created_at").alias("day")).agg(F.count(F.lit(1)).alias("n_posts"))
-    return _counts_job(spark, counts, out_dir, ["day"], "day date, n_posts bigint").orderBy(
-        F.col("day").asc_nulls_last())
+    return _counts_job(stream_session(spark), source_dir, tables_dir, out_dir, {"day": post_day("created_at")},
+                       lambda new: new.select("day"), "day date")
 
 
 def stream_bio_word_counts(spark: SparkSession, source_dir: str, tables_dir: str,
@@ -78,77 +108,64 @@ def stream_bio_word_counts(spark: SparkSession, source_dir: str, tables_dir: str
     """Running bio word counts, each post's bio counted once (first arrival)."""
     spark = stream_session(spark)
     stop = stop_word_list(read_stop_words(spark, tables_dir))
-    firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir),
-                            ["user_description"])
-    words = firsts.select(F.explode(tokenize("user_description", stop)).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _counts_job(spark, counts, out_dir, ["word"], "word string, n bigint").orderBy("word")
+    return _counts_job(spark, source_dir, tables_dir, out_dir, {"bio": F.col("user_description")},
+                       lambda new: new.select(F.explode(tokenize("bio", stop)).alias("word")), "word string", "n")
 
 
 def stream_hourly_hashtags(spark: SparkSession, source_dir: str, tables_dir: str,
                            out_dir: str) -> DataFrame:
     """Hashtag counts per one-hour tumbling window of posting time."""
-    spark = stream_session(spark)
-    firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir),
-                            ["created_at", "tweet"])
-    tags = firsts.where(F.col("created_at").isNotNull()).select(
-        "created_at", F.explode(hashtags("tweet")).alias("hashtag"))
-    counts = tags.groupBy(F.window("created_at", "1 hour").alias("w"), "hashtag").agg(
-        F.count(F.lit(1)).alias("n_posts")).select(
-        F.col("w.start").alias("window_start"), "hashtag", "n_posts")
-    return _counts_job(spark, counts, out_dir, ["window_start", "hashtag"],
-                       "window_start timestamp_ntz, hashtag string, n_posts bigint").orderBy(
-        "window_start", "hashtag")
+    values = {"created_at": F.col("created_at"), "tags": hashtags("tweet")}
+    return _counts_job(stream_session(spark), source_dir, tables_dir, out_dir, values,
+                       lambda new: new.where(F.col("created_at").isNotNull()).select(
+                           F.window("created_at", "1 hour")["start"].alias("window_start"), "tags").select(
+                           "window_start", F.explode("tags").alias("hashtag")),
+                       "window_start timestamp_ntz, hashtag string")
 
 
 def stream_sliding_volume(spark: SparkSession, source_dir: str, tables_dir: str,
                           out_dir: str) -> DataFrame:
     """Post volume in one-hour windows sliding every fifteen minutes."""
-    spark = stream_session(spark)
-    firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir), ["created_at"])
-    counts = (firsts.where(F.col("created_at").isNotNull())
-              .groupBy(F.window("created_at", "60 minutes", "15 minutes").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_posts"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "n_posts"))
-    return _counts_job(spark, counts, out_dir, ["window_start"],
-                       "window_start timestamp_ntz, window_end timestamp_ntz, n_posts bigint").orderBy(
-        "window_start")
+    return _counts_job(stream_session(spark), source_dir, tables_dir, out_dir, {"created_at": F.col("created_at")},
+                       lambda new: new.where(F.col("created_at").isNotNull()).select(
+                           F.window("created_at", "60 minutes", "15 minutes").alias("w")).select(
+                           F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")),
+                       "window_start timestamp_ntz, window_end timestamp_ntz")
 
 
 def stream_author_sessions(spark: SparkSession, source_dir: str, tables_dir: str,
                            out_dir: str) -> DataFrame:
     """Each author's activity sessions, split by 30 quiet minutes.
 
-    A late post can join two sessions, so the session table is emitted whole
-    each batch (complete mode) and the latest batch is the current table.
+    A late post can join two sessions, so sessions are made from the stored posts
+    whenever the table is read.
     """
     spark = stream_session(spark)
-    firsts = first_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir),
-                            ["user_id", "created_at"])
-    sessions = (firsts.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-                .groupBy("user_id", F.session_window("created_at", SESSION_GAP).alias("s"))
-                .agg(F.count(F.lit(1)).alias("n_posts"))
-                .select("user_id", F.col("s.start").alias("session_start"),
-                        (F.col("s.end") + F.expr("INTERVAL '0.000001' SECOND")).alias("session_end"), "n_posts"))
-    sink = f"{out_dir}/sessions"
-    run_stream(sessions, out_dir, "complete", lambda df, bid: write_batch(df, sink, bid))
-    rows = read_batches(spark, sink, "user_id bigint, session_start timestamp_ntz, "
-                        "session_end timestamp_ntz, n_posts bigint", last_only=True)
-    return rows.drop("batch_id").orderBy("user_id", "session_start")
+    values = {"user_id": F.col("user_id"), "created_at": F.col("created_at")}
+    posts = read_batches(spark, _new_posts(spark, source_dir, tables_dir, out_dir, values),
+                         "user_id bigint, created_at timestamp_ntz")
+    return (posts.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+            .groupBy("user_id", F.session_window("created_at", SESSION_GAP).alias("s"))
+            .agg(F.count(F.lit(1)).alias("n_posts"))
+            .select("user_id", F.col("s.start").alias("session_start"),
+                    (F.col("s.end") + F.expr("INTERVAL '0.000001' SECOND")).alias("session_end"), "n_posts")
+            .orderBy("user_id", "session_start"))
 
 
 def stream_state_retweets(spark: SparkSession, source_dir: str, tables_dir: str,
                           out_dir: str) -> DataFrame:
-    """Repost totals per state, each post counted once with its newest copy."""
+    """Repost totals per state, each post counted once with its newest copy.
+
+    The stream keeps every post's newest state and reposts in a table, which is added up
+    when it is read.
+    """
     spark = stream_session(spark)
-    changes = latest_changes(_stream(spark, source_dir), read_feeds(spark, tables_dir))
-    totals = (changes.where(F.col("state").isNotNull() & (F.col("state") != ""))
-              .groupBy("state").agg(
-                  F.sum("sign").cast("long").alias("n_posts"),
-                  F.coalesce(F.sum(F.col("sign") * F.col("retweets")), F.lit(0)).cast("long").alias("retweets")))
-    out = _counts_job(spark, totals, out_dir, ["state"], "state string, n_posts bigint, retweets bigint")
-    return out.where(F.col("n_posts") > 0).orderBy("state")
+    values = {"state": F.col("state"), "retweets": to_count("retweet_count")}
+    newest, current_dir = latest_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir), values), f"{out_dir}/newest"
+    run_stream(newest, out_dir, "update", lambda df, bid: write_batch(df, current_dir, bid))
+    posts = read_current(spark, current_dir, ["tweet_id"], "tweet_id bigint, state string, retweets bigint")
+    return posts.where(known_state()).groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_posts"), sum_or_zero("retweets").alias("retweets")).orderBy("state")
 
 
 def stream_top_liked(spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str,
@@ -163,14 +180,13 @@ def stream_top_liked(spark: SparkSession, source_dir: str, tables_dir: str, out_
     the ranking recomputed from the whole current table.
     """
     spark = stream_session(spark)
-    changes = latest_changes(_stream(spark, source_dir), read_feeds(spark, tables_dir))
-    newest = changes.where(F.col("sign") == 1).select("tweet_id", "likes")
+    newest = latest_arrivals(_stream(spark, source_dir), read_feeds(spark, tables_dir), {"likes": to_count("likes")})
     current_dir = f"{out_dir}/likes"
     ranking_dir = f"{out_dir}/top"
     order = [F.col("likes").desc(), F.col("tweet_id").asc()]
 
     def on_batch(df: DataFrame, bid: int) -> None:
-        write_batch(df, current_dir, bid)
+        df = write_batch(df, current_dir, bid)
         rankings = read_batches(spark, ranking_dir, "rank int, tweet_id bigint, likes bigint")
         last = rankings.where(F.col("batch_id") < bid).agg(F.max("batch_id")).first()[0]
         if last is None:
@@ -190,7 +206,7 @@ def stream_top_liked(spark: SparkSession, source_dir: str, tables_dir: str, out_
         ranked = top_k(pool.where(F.col("likes").isNotNull()), order, k)
         write_batch(ranked.select("rank", "tweet_id", "likes"), ranking_dir, bid)
 
-    run_stream(newest, out_dir, "append", on_batch)
+    run_stream(newest, out_dir, "update", on_batch)
     rows = read_batches(spark, ranking_dir, "rank int, tweet_id bigint, likes bigint", last_only=True)
     return rows.drop("batch_id").orderBy("rank")
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from postlens.sources.runs import finished, list_dir, write_once
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to the table once."""
-    write_once(df, f"{table_dir}/batch_id={batch_id}")
+def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's rows to the table once, and return them as written."""
+    return df.sparkSession.read.parquet(write_once(df, f"{table_dir}/batch_id={batch_id}"))
 
 
 def run_stream(stream: DataFrame, out_dir: str, output_mode: str,
