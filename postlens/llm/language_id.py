@@ -191,7 +191,9 @@ def recognised(docs: DataFrame, model: LanguageModel, min_score: float = 0.4, te
 
     Dropped are null texts, those without letters and those that score under
     ``min_score``: of 9,000 labelled texts that the model had not seen none scored under
-    0.47, while texts in other languages mostly stay under 0.4.
+    0.47, while texts in other languages mostly stay under 0.4.  With only two
+    families, one of them always agrees by half at least; strangers are then told by the
+    machines within a family, and not at all in a family of one language.
     """
     def run(batches):
         for batch in batches:

@@ -296,6 +296,18 @@ def test_held_out_languages(spark):
     assert got[900].lang_pred == got[901].lang_pred == "und" and got[902].lang_pred == rows[0][2]
 
 
+def test_texts_in_unknown_languages_are_dropped(spark):
+    """Made-up texts; the model knows four languages, none in the letters of the last text."""
+    pick = random.Random(2)
+    known = {"en": "the of and river stone cloud market".split(), "fi": "kaikki ihmiset syntyvät järki yö äiti".split(),
+             "fr": "eau où ça être les jours heureux".split(), "tr": "bütün insanlar hür haysiyet ve doğarlar".split()}
+    rows = [(i, " ".join(pick.choice(known[lang]) for _ in range(40)), lang, "x") for i, lang in enumerate(list(known) * 30)]
+    rows += [(200, "Съешь ещё этих мягких французских булок да выпей чаю", None, "x"), (201, "12 !", None, "x"), (202, None, "en", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
+    kept = language_id.recognised(docs, language_id.fit(docs.where("doc_id < 60")))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(120))
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in language_id.identify(docs, docs.doc_id < 0).collect()] == ["und"]
