@@ -1,20 +1,20 @@
 """Near-duplicate posts: pairs whose word sets have Jaccard similarity at or
-above a threshold, found exactly with a prefix-filtering similarity join.
-
-Words are ordered rarest first.  Two sets with Jaccard >= t must share at
-least one word among the first |A| - ceil(t|A|) + 1 words of each, so only
-posts sharing such a "prefix" word become candidates; their sizes must also
-be within a factor t of each other.  Candidates are then verified exactly,
-so no false pair is reported and no qualifying pair is missed.  Because
-prefixes hold each post's rarest words, candidate groups stay small even
-when common words are shared by a large share of all posts.
+above a threshold, found exactly.
+
+Posts with equal word sets are compared as one.  The words of a set are ordered
+rarest first, and two sets become candidates only if they share two words that
+are neighbours in that order, near its rare end.  No pair is missed: sets that are
+alike enough differ in at most k words, so of the first k + 1 disjoint pairs of
+neighbours in their union, one holds common words only, and these are neighbours
+in both sets.  A set has fewer such pairs than words, and one rare word in common,
+such as a campaign's link, makes no candidates by itself.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.session import broadcast_if_small
@@ -25,37 +25,45 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_words: in
     """(tweet_id_a, tweet_id_b, similarity) for every pair of posts with at
     least ``min_words`` distinct words and Jaccard similarity >= ``threshold``.
 
-    Candidate pairs travel as id pairs only and are deduplicated before the
-    word sets are joined back for verification; the word-frequency table is
-    broadcast when its size allows.
+    Null ids and null words are ignored.  Sets so small that ``threshold`` lets them
+    share no two neighbours raise an error: ``min_words`` must be at least
+    2 / (2 * threshold - 1).
     """
     t = Fraction(threshold).limit_denominator(1000)
     num, den = t.numerator, t.denominator
-    sets = (posts.select("tweet_id", F.array_distinct("tweet_tokenize").alias("words"))
-            .where(F.col("tweet_id").isNotNull() & (F.size("words") >= min_words))
-            .withColumn("len", F.size("words")))
-    tokens = sets.select("tweet_id", "len", F.explode("words").alias("word"))
+    if min_words * (2 * num - den) < 2 * den:
+        raise ValueError(f"threshold {threshold} needs larger word sets than {min_words} words")
+    sets = posts.select("tweet_id", F.sort_array(F.array_distinct(F.array_compact("tweet_tokenize"))).alias("words")) \
+        .where(F.col("tweet_id").isNotNull() & (F.size("words") >= min_words)) \
+        .withColumn("text", F.sha2(F.to_json("words"), 256))
+    texts = sets.groupBy("text").agg(F.any_value("words").alias("words"))
+    tokens = texts.select("text", F.explode("words").alias("word"))
     freq = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(broadcast_if_small(freq, max_broadcast_words), "word")
-    # Prefix length |A| - ceil(t|A|) + 1, in integers.
-    keep = F.col("len") - F.floor((F.col("len") * num + (den - 1)) / den) + 1
-    w = Window.partitionBy("tweet_id").orderBy("df", "word")
-    prefix = ranked.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= keep) \
-        .select("tweet_id", "len", "word")
-    a = prefix.select(F.col("tweet_id").alias("id_a"), F.col("len").alias("len_a"), "word")
-    b = prefix.select(F.col("tweet_id").alias("id_b"), F.col("len").alias("len_b"), "word")
-    cand = (a.join(b, "word")
-            .where((F.col("id_a") < F.col("id_b"))
-                   & (F.col("len_b") * den >= F.col("len_a") * num)
-                   & (F.col("len_a") * den >= F.col("len_b") * num))
-            .select("id_a", "id_b").distinct())
-    sa = sets.select(F.col("tweet_id").alias("id_a"), F.col("words").alias("wa"))
-    sb = sets.select(F.col("tweet_id").alias("id_b"), F.col("words").alias("wb"))
-    pairs = cand.join(sa, "id_a").join(sb, "id_b").select(
-        "id_a", "id_b",
-        F.size(F.array_intersect("wa", "wb")).alias("inter"),
-        F.size(F.array_union("wa", "wb")).alias("union"))
-    out = pairs.where(F.col("inter") * den >= F.col("union") * num).select(
-        F.col("id_a").alias("tweet_id_a"), F.col("id_b").alias("tweet_id_b"),
-        (F.col("inter") / F.col("union")).alias("similarity"))
-    return out
+    ranked = tokens.join(broadcast_if_small(freq, max_broadcast_words), "word").groupBy("text").agg(
+        F.sort_array(F.collect_list(F.struct("df", "word"))).alias("w")).withColumn("len", F.size("w"))
+    # Sets alike enough differ in at most this many words.
+    differ = F.floor(F.col("len") * (den - num) / num).cast("int")
+    neighbours = F.transform(F.sequence(F.lit(1), F.least(2 * differ + 1, F.col("len") - 1)), lambda i: F.struct(
+        i.alias("at"), F.element_at("w", i)["word"].alias("first"), F.element_at("w", i + 1)["word"].alias("second")))
+    keys = ranked.select("text", "len", differ.alias("differ"), F.inline(neighbours))
+    a, b = keys.alias("a"), keys.alias("b")
+    # Words before the shared pair that only one set has count as differences too.
+    alike = ((F.col("a.text") < F.col("b.text")) & (F.col("b.len") * den >= F.col("a.len") * num)
+             & (F.col("a.len") * den >= F.col("b.len") * num)
+             & (F.abs(F.col("a.at") - F.col("b.at")) <= F.least("a.differ", "b.differ")))
+    cand = a.join(b, (F.col("a.first") == F.col("b.first")) & (F.col("a.second") == F.col("b.second")) & alike) \
+        .select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b")).distinct()
+    inter = F.size(F.array_intersect("wa", "wb"))
+    union = F.size("wa") + F.size("wb") - F.col("inter")
+    pairs = (cand.join(texts.select(F.col("text").alias("text_a"), F.col("words").alias("wa")), "text_a")
+             .join(texts.select(F.col("text").alias("text_b"), F.col("words").alias("wb")), "text_b")
+             .withColumn("inter", inter).withColumn("union", union)
+             .where(F.col("inter") * den >= F.col("union") * num)
+             .select("text_a", "text_b", (F.col("inter") / F.col("union")).alias("similarity")))
+    id_a = sets.select(F.col("text").alias("text_a"), F.col("tweet_id").alias("a"))
+    id_b = sets.select(F.col("text").alias("text_b"), F.col("tweet_id").alias("b"))
+    between = pairs.join(id_a, "text_a").join(id_b, "text_b").select(
+        F.least("a", "b").alias("tweet_id_a"), F.greatest("a", "b").alias("tweet_id_b"), "similarity")
+    within = id_a.join(id_b, (F.col("text_a") == F.col("text_b")) & (F.col("a") < F.col("b"))).select(
+        F.col("a").alias("tweet_id_a"), F.col("b").alias("tweet_id_b"), F.lit(1.0).alias("similarity"))
+    return between.unionByName(within)

@@ -2,6 +2,9 @@
 
 import itertools
 import os
+import random
+
+import pytest
 
 from postlens.operators.similarity import near_duplicate_posts
 from postlens.sources.tables import read_posts
@@ -40,3 +43,21 @@ def test_made_up_posts(spark):
 def test_small_tables(spark, data_root):
     for name in ("sf0.001", "odd"):
         check(spark, read_posts(spark, os.path.join(data_root, name)))
+
+
+def test_random_edits(spark):
+    """Made-up sets of few words, so that many pairs lie just above or below the limit."""
+    pick = random.Random(5)
+    rows, words = [], [f"w{i}" for i in range(30)]
+    for i in range(400):
+        base = pick.choice(rows)[1] if rows and pick.random() < 0.7 else pick.sample(words, pick.randint(5, 24))
+        kept = [w for w in base if pick.random() > 0.06]
+        rows.append((i, kept + pick.sample(words, pick.randint(0, 2))))
+    check(spark, spark.createDataFrame(rows, "tweet_id bigint, tweet_tokenize array<string>"))
+
+
+def test_sets_too_small_for_the_threshold(spark):
+    posts = spark.createDataFrame([], "tweet_id bigint, tweet_tokenize array<string>")
+    assert near_duplicate_posts(posts).count() == 0
+    with pytest.raises(ValueError):
+        near_duplicate_posts(posts, threshold=0.6)
