@@ -1,6 +1,7 @@
-"""DuckDB SQL stating the exact result of the campaign, history and place reports."""
+"""DuckDB SQL stating the exact result of the campaign, history, place and name reports."""
 
-from postlens.operators.raw_sql import DAILY_HASHTAG_TREND_SQL, PREPARE_POSTS_SQL, STOP_LIST_SQL, tokens_sql
+from postlens.operators.raw_sql import (DAILY_HASHTAG_TREND_SQL, FIRST_LINES_SQL, MENTIONS_SQL, PREPARE_POSTS_SQL,
+                                        STOP_LIST_SQL, tokens_sql)
 from postlens.schema import CLEAN_COLUMNS
 
 TRENDING_HASHTAGS_SQL = f"""
@@ -81,3 +82,43 @@ d AS (SELECT q.lat, q.lng, k.lat AS klat, k.lng AS klng, k.state,
 f AS (SELECT DISTINCT ON (lat, lng) lat, lng, state, km FROM d WHERE km <= 50 ORDER BY lat, lng, round(km, 9), klat, klng)
 SELECT tweet_id, coalesce(f.state, p.state) AS state, f.km IS NOT NULL AS filled, f.km AS distance_km
 FROM p LEFT JOIN f ON p.usable AND coalesce(p.state, '') = '' AND p.lat = f.lat AND p.lng = f.lng"""
+
+REPORT_REVISIONS_SQL = """
+WITH l AS (SELECT f.*, feed_rank, CAST(collected_at AS DATE) AS c FROM feed_posts f LEFT JOIN feeds USING (feed_id)
+           WHERE tweet_id IS NOT NULL),
+p AS (SELECT tweet_id, CAST(min(created_at) AS DATE) AS day FROM l GROUP BY 1),
+d AS (SELECT DISTINCT day, c AS as_of FROM l JOIN p USING (tweet_id)),
+n AS (SELECT DISTINCT ON (d.day, as_of, tweet_id) d.day, as_of, tweet_id, likes, retweet_count
+      FROM d JOIN p ON d.day IS NOT DISTINCT FROM p.day JOIN l USING (tweet_id) WHERE c <= as_of
+      ORDER BY d.day, as_of, tweet_id, collected_at DESC, feed_rank DESC NULLS LAST, line_no DESC)
+SELECT day, as_of, count(*) AS n_posts, CAST(coalesce(sum(trunc(likes)), 0) AS BIGINT) AS likes,
+       CAST(coalesce(sum(trunc(retweet_count)), 0) AS BIGINT) AS retweets FROM n GROUP BY ALL"""
+
+PROFILE_AT_POST_SQL = """
+SELECT DISTINCT ON (tweet_id) tweet_id, profile_id, a.collected_at AS fetched_at, a.user_description, a.user_followers_count
+FROM posts p LEFT JOIN author_profiles a ON a.user_id = p.user_id AND a.collected_at <= p.created_at
+ORDER BY tweet_id, a.collected_at DESC NULLS LAST, profile_id DESC"""
+
+CAMP_MENTIONS_SQL = f"""
+WITH p AS (SELECT tweet_id, lower(user_screen_name) AS account, list_distinct({MENTIONS_SQL}) AS handles
+           FROM ({FIRST_LINES_SQL}) WHERE user_screen_name IS NOT NULL),
+c AS (SELECT DISTINCT ON (account) account, feed_id AS camp
+      FROM (SELECT account, feed_id, feed_rank, count(DISTINCT tweet_id) AS n
+            FROM feed_posts JOIN feeds USING (feed_id) JOIN p USING (tweet_id) GROUP BY ALL)
+      ORDER BY account, n DESC, feed_rank, feed_id),
+m AS (SELECT a.camp AS from_feed, b.camp AS to_feed, a.account
+      FROM (SELECT account, unnest(handles) AS handle FROM p) s JOIN c a USING (account) JOIN c b ON b.account = s.handle
+      WHERE s.account <> s.handle),
+g AS (SELECT f.feed_id AS from_feed, t.feed_id AS to_feed, count(account) AS n_mentions, count(DISTINCT account) AS n_accounts
+      FROM feeds f CROSS JOIN feeds t LEFT JOIN m ON m.from_feed = f.feed_id AND m.to_feed = t.feed_id GROUP BY ALL)
+SELECT *, n_mentions / nullif(sum(n_mentions) OVER (PARTITION BY from_feed), 0)::DOUBLE AS share FROM g"""
+
+_NAMES = ["source", "city", "state", "country"]
+_TRIMMED = r"regexp_replace({c}, '^[\x09-\x0D\p{{Zs}}]+|[\x09-\x0D\p{{Zs}}]+$', '', 'g')"
+UNIFY_REPORT_NAMES_SQL = f"""
+WITH p AS (SELECT tweet_id, {", ".join(f"{c}, {_TRIMMED.format(c=c)} AS t_{c}" for c in _NAMES)} FROM ({FIRST_LINES_SQL})),
+{", ".join(f"""n_{c} AS (SELECT DISTINCT ON (lower(v)) lower(v) AS k, v FROM (SELECT t_{c} AS v, count(*) AS n FROM p
+WHERE t_{c} IS NOT NULL GROUP BY 1) ORDER BY lower(v), n DESC, v)""" for c in _NAMES)}
+SELECT tweet_id, {", ".join(f"n_{c}.v AS {c}" for c in _NAMES)},
+       {" OR ".join(f"p.{c} IS DISTINCT FROM n_{c}.v" for c in _NAMES)} AS changed
+FROM p {" ".join(f"LEFT JOIN n_{c} ON n_{c}.k = lower(t_{c})" for c in _NAMES)}"""

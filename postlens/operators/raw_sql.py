@@ -32,7 +32,7 @@ def tokens_sql(col: str) -> str:
 
 
 _HASHTAGS = r"list_distinct(list_transform(regexp_extract_all(coalesce(tweet, ''), '#([\p{L}\p{Nd}\p{M}_]+)', 1), lambda h: lower(h)))"
-_MENTIONS = r"list_transform(regexp_extract_all(coalesce(tweet, ''), '@([A-Za-z0-9_]+)', 1), lambda h: lower(h))"
+MENTIONS_SQL = r"list_transform(regexp_extract_all(coalesce(tweet, ''), '@([A-Za-z0-9_]+)', 1), lambda h: lower(h))"
 
 # Every export line with its export's rank and file, numbered in merge order per post id.
 _RANKED = """
@@ -115,26 +115,26 @@ SELECT CAST(created_at AS DATE) AS day, count(*) AS n_lines,
        max(date_diff('microsecond', created_at, collected_at) / 3600000000.0) AS max_lag_hours
 FROM feed_posts GROUP BY 1"""
 
-_FIRST_LINES = f"SELECT * FROM ({_RANKED}) WHERE rn = 1 AND tweet_id IS NOT NULL"
+FIRST_LINES_SQL = f"SELECT * FROM ({_RANKED}) WHERE rn = 1 AND tweet_id IS NOT NULL"
 
 HASHTAG_COUNTS_SQL = f"""
 SELECT hashtag, count(*) AS n_posts
-FROM (SELECT unnest({_HASHTAGS}) AS hashtag FROM ({_FIRST_LINES})) GROUP BY 1"""
+FROM (SELECT unnest({_HASHTAGS}) AS hashtag FROM ({FIRST_LINES_SQL})) GROUP BY 1"""
 
 DAILY_HASHTAG_TREND_SQL = f"""
 SELECT day, hashtag, count(*) AS n_posts
-FROM (SELECT CAST(created_at AS DATE) AS day, unnest({_HASHTAGS}) AS hashtag FROM ({_FIRST_LINES}))
+FROM (SELECT CAST(created_at AS DATE) AS day, unnest({_HASHTAGS}) AS hashtag FROM ({FIRST_LINES_SQL}))
 GROUP BY 1, 2"""
 
 HASHTAG_PAIRS_SQL = f"""
-WITH t AS (SELECT tweet_id, unnest({_HASHTAGS}) AS tag FROM ({_FIRST_LINES}))
+WITH t AS (SELECT tweet_id, unnest({_HASHTAGS}) AS tag FROM ({FIRST_LINES_SQL}))
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_posts
 FROM t a JOIN t b ON a.tweet_id = b.tweet_id AND a.tag < b.tag GROUP BY 1, 2"""
 
 MENTION_COUNTS_SQL = f"""
 SELECT handle, count(*) AS n_mentions, count(DISTINCT tweet_id) AS n_posts,
        count(DISTINCT user_id) AS n_authors
-FROM (SELECT tweet_id, user_id, unnest({_MENTIONS}) AS handle FROM ({_FIRST_LINES})) GROUP BY 1"""
+FROM (SELECT tweet_id, user_id, unnest({MENTIONS_SQL}) AS handle FROM ({FIRST_LINES_SQL})) GROUP BY 1"""
 
 WORD_COUNTS_BY_FEED_SQL = f"""
 SELECT d.hashtag, w.word, count(*) AS n
@@ -175,8 +175,8 @@ SELECT coalesce(source, '') AS source, count(*) AS n_posts FROM posts GROUP BY 1
 
 DAILY_MENTION_TREND_SQL = f"""
 SELECT day, handle, count(*) AS n_mentions, count(DISTINCT tweet_id) AS n_posts
-FROM (SELECT CAST(created_at AS DATE) AS day, tweet_id, unnest({_MENTIONS}) AS handle
-      FROM ({_FIRST_LINES}))
+FROM (SELECT CAST(created_at AS DATE) AS day, tweet_id, unnest({MENTIONS_SQL}) AS handle
+      FROM ({FIRST_LINES_SQL}))
 GROUP BY 1, 2"""
 
 HASHTAG_TOP_AUTHORS_SQL = f"""
@@ -184,21 +184,21 @@ SELECT hashtag, rank, user_id, n_posts FROM (
   SELECT hashtag, user_id, n_posts,
          CAST(row_number() OVER (PARTITION BY hashtag ORDER BY n_posts DESC, user_id) AS INTEGER) AS rank
   FROM (SELECT hashtag, user_id, count(*) AS n_posts
-        FROM (SELECT user_id, unnest({_HASHTAGS}) AS hashtag FROM ({_FIRST_LINES})
+        FROM (SELECT user_id, unnest({_HASHTAGS}) AS hashtag FROM ({FIRST_LINES_SQL})
               WHERE user_id IS NOT NULL)
         GROUP BY 1, 2))
 WHERE rank <= 3"""
 
 MENTION_PAIRS_SQL = f"""
-WITH m AS (SELECT DISTINCT tweet_id, unnest({_MENTIONS}) AS handle
-           FROM ({_FIRST_LINES}))
+WITH m AS (SELECT DISTINCT tweet_id, unnest({MENTIONS_SQL}) AS handle
+           FROM ({FIRST_LINES_SQL}))
 SELECT a.handle AS handle_a, b.handle AS handle_b, count(*) AS n_posts
 FROM m a JOIN m b ON a.tweet_id = b.tweet_id AND a.handle < b.handle GROUP BY 1, 2"""
 
 HASHTAG_FIRST_SEEN_SQL = f"""
 SELECT hashtag, created_at AS first_at, tweet_id AS first_tweet_id, user_id AS first_user_id,
        user_screen_name AS first_screen_name
-FROM (SELECT *, unnest({_HASHTAGS}) AS hashtag FROM ({_FIRST_LINES}))
+FROM (SELECT *, unnest({_HASHTAGS}) AS hashtag FROM ({FIRST_LINES_SQL}))
 QUALIFY row_number() OVER (PARTITION BY hashtag ORDER BY created_at NULLS LAST, tweet_id) = 1"""
 
 BIO_HASHTAG_USAGE_SQL = f"""

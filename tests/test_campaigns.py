@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators import campaign_sql as Q
+from postlens.operators import campaigns as C
 from postlens.operators import history as H
+from postlens.operators import names as N
 from postlens.operators.places import fill_missing_states
 from postlens.plans import campaigns as J
 from postlens.sources.tables import read_feed_posts, read_feeds, read_posts
 from tests.oracle import assert_same, same_rows
 
 NAMES = ["trending_hashtags", "feed_keywords", "copied_text_spread", "leading_feed_by_state", "engagement_history",
-         "compare_clean_tables", "fill_missing_states"]
+         "compare_clean_tables", "fill_missing_states", "report_revisions", "profile_at_post", "camp_mentions",
+         "unify_report_names"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -69,3 +72,43 @@ def test_nearest_place_at_the_poles_and_the_date_line(spark):
         best = min([x for x in near if x[0] <= 50], default=None)
         assert (got[n].state, got[n].filled) == ((places[best[1]], True) if best else (state, False))
         assert best is None or abs(got[n].distance_km - best[0]) < 1e-6
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_copying_networks_equal_all_pairs(spark, seed):
+    """Made-up posts: few texts, one of them in a third of all posts, many at the same hour."""
+    pick, start = random.Random(seed), dt.datetime(2020, 11, 1)
+    rows = []
+    for i in range(400):
+        text = "everywhere" if i % 3 == 0 else f"text {pick.randint(0, 60)}"
+        text += pick.choice(["", " @someone", "  https://example.org/a"])
+        rows.append((i, pick.choice([None, *range(150)]), pick.choice([None, *[start + dt.timedelta(hours=h) for h in range(0, 900, 12)]]),
+                     pick.choice([None, "", "@only", text, text, text, text]), 1, i))
+    lines = spark.createDataFrame(rows, "tweet_id long, user_id long, created_at timestamp_ntz, tweet string, feed_id int, line_no long")
+    feeds = spark.createDataFrame([(1, 1, "a.csv")], "feed_id int, feed_rank int, file_path string")
+    posts = [(u, t, " ".join(w for w in (x or "").split() if w[0] != "@" and "://" not in w)) for _, u, t, x, *_ in rows]
+    near, texts = {}, {}
+    for u, t, x in posts:
+        for v, s, y in posts:
+            if x and x == y and None not in (u, v, t, s) and u != v and abs(t - s) <= dt.timedelta(hours=24):
+                near.setdefault(u, set()).add(v)
+                texts.setdefault(u, set()).add(x)
+    expected = set()
+    for u in near:
+        network, edge = {u}, [u]
+        while edge:
+            edge = [w for v in edge for w in near[v] if w not in network and not network.add(w)]
+        expected.add((u, min(network), len(network), len(texts[u])))
+    got = C.copying_networks(C.copying_links(lines.unionByName(lines), feeds)).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_copying_networks_of_the_tables(spark, odd_dir):
+    out = J.copying_networks_job(spark, odd_dir)
+    assert out.where("n_accounts < 2 or n_texts < 1 or network_id > user_id").count() == 0
+
+
+def test_unified_names_stay(spark, sf_small):
+    once = J.unify_report_names_job(spark, sf_small)
+    again = N.unify_names(once, N.renames(once))
+    assert once.where("changed").count() > 0 and again.where("changed").count() == 0
