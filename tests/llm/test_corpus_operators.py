@@ -17,6 +17,8 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
+
 from postlens.llm import (bpe, decontaminate, imatch, language_id, ngram_lm, pii, simhash, token_files, url_trust, warc)
 
 WORDS = "the of and river stone cloud market seven letters paper window garden engine copper valley signal".split()
@@ -112,6 +114,39 @@ def test_planted_items_are_found_and_others_left_alone(spark):
     assert all(r.score > 0.99 and r.question_overlap == r.answer_overlap == 1 for r in found)
 
 
+def plain_scores(items, texts, threshold):
+    """{(text, item): best BM25 score of its passages, as a share of the item's own}"""
+    items, texts = ([t.split() for t in side] for side in (items, texts))
+    mean, step = np.mean([len(i) for i in items]), max(map(len, items))
+    documents, out = Counter(w for i in items for w in set(i)), {}
+    for k, item in enumerate(items):
+        weight = {w: math.log(1 + (len(items) - documents[w] + 0.5) / (documents[w] + 0.5)) * c * 2.2
+                  / (c + 1.2 * (0.25 + 0.75 * len(item) / mean)) for w, c in Counter(item).items()}
+        for t, text in enumerate(texts):
+            passages = [text[at:at + 2 * step] for at in range(0, max(1, len(text) - step), step)]
+            best = max(sum(v for w, v in weight.items() if w in p) for p in map(set, passages)) / sum(weight.values())
+            if best >= threshold:
+                out[t, k] = best
+    return out
+
+
+def test_retrieval_matches_plain_scores(spark):
+    """Made-up items of uneven length, with parts of them in the texts; every item that
+    reaches the threshold is retrieved, though most blocks are skipped."""
+    pick = random.Random(8)
+    items = [sentence(i, pick.randint(6, 30)) for i in range(70)]
+    texts = [sentence(500 + i, pick.randint(1, 200)) for i in range(60)]
+    for i in range(0, 60, 2):
+        part = pick.choice(items).split()
+        texts[i] += " " + " ".join(pick.sample(part, math.ceil(len(part) * pick.uniform(0.3, 1))))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for threshold in (0.35, 0.6):
+        found = decontaminate.contaminated(table(spark, texts), decontaminate.benchmark_items(benchmark), threshold, overlap=0.0)
+        expected = plain_scores(items, texts, threshold)
+        assert len(expected) > 10
+        assert {(r.doc_id, r.item_id): r.score for r in found.collect()} == pytest.approx(expected)
+
+
 def test_an_item_with_one_changed_word_is_found(spark):
     item = sentence(1, 14) + ". " + sentence(2, 7)
     texts = []
@@ -473,6 +508,25 @@ def test_next_row_with_null_and_repeated_ids(spark):
     lambda d: token_files.store_tokens(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2),
     lambda d: warc.archive_round_trip(d.selectExpr("doc_id page_id", "text url", "text html")),
     lambda d: url_trust.judge_pages(d.selectExpr("doc_id page_id", "text url", "text html"), []),
+    lambda d: decontaminate.contaminated(d, d.sparkSession.createDataFrame([(1, "a b", "c")], "item_id int, question string, answer string")),
+    lambda d: language_id.identify(d.withColumn("lang", d.text), d.doc_id > 0),
+    lambda d: ngram_lm.score(d, ngram_lm.train(d)),
 ])
 def test_empty_tables(spark, operator):
     assert operator(table(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("operator, more", [
+    (warc.archive_round_trip, ["payload_bytes", "payload_digest", "record_type", "refers_to", "digest", "path", "data"]),
+    (lambda d: url_trust.judge_pages(d, [url_trust.Rule("block", "a1.net", "/")]), ["host", "path", "rule", "verdict", "score", "src", "dst"]),
+    (lambda d: language_id.identify(d.withColumnsRenamed({"page_id": "doc_id", "html": "text", "url": "lang"}), F.lit(False)),
+     ["held_out", "lang_pred", "score", "family"]),
+])
+def test_more_columns_change_nothing(spark, operator, more):
+    """Columns of the input may have the names that an operator gives to its own."""
+    pages = [(i, f"http://a{i % 3}.net/x", f"{WORDS[i % 5]} page {i % 4} " * 9) for i in range(12)]
+    plain = spark.createDataFrame(pages, "page_id long, url string, html string")
+    wide = plain.withColumns({c: F.lit("taken") for c in more})
+    got, expected = operator(wide), operator(plain)
+    own = [c for c in expected.columns if c not in ("file", "offset")]
+    assert sorted(map(str, got.select(own).collect())) == sorted(map(str, expected.select(own).collect()))

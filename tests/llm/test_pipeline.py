@@ -37,3 +37,10 @@ def test_unlabelled_documents_are_kept(spark, tmp_path):
         .selectExpr("doc_id", "text", "cast(null as string) lang", "'s' source", "cast(length(text) as long) n_chars")
     kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
     assert kept.columns == COLUMNS and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, sentence(1))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
