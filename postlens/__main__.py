@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from postlens.plans import campaigns, cleaning, graph, maintenance, quality, rankings, reports, sketches, suite
+from postlens.plans import campaigns, cleaning, graph, maintenance, privacy, quality, rankings, reports, sketches, suite
 
-_MODULES = [reports, rankings, sketches, cleaning, maintenance, quality, graph, campaigns, suite]
+_MODULES = [reports, rankings, sketches, cleaning, maintenance, quality, graph, campaigns, privacy, suite]
 
 
 def available_jobs() -> dict:
