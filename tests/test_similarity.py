@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from postlens.operators.similarity import near_duplicate_posts
+from postlens.operators.similarity import candidates, near_duplicate_posts, word_sets
 from postlens.sources.tables import read_posts
 
 
@@ -56,6 +56,25 @@ def test_random_edits(spark):
     check(spark, spark.createDataFrame(rows, "tweet_id bigint, tweet_tokenize array<string>"))
 
 
+def test_long_and_short_sets(spark):
+    """Made-up sets around the length from which runs of neighbours are compared."""
+    pick = random.Random(6)
+    rows, words = [], [f"w{i}" for i in range(150)]
+    for i in range(300):
+        base = pick.choice(rows)[1] if rows and pick.random() < 0.8 else pick.sample(words, pick.randint(30, 70))
+        rows.append((i, [w for w in base if pick.random() > 0.07] + pick.sample(words, pick.randint(0, 5))))
+    check(spark, spark.createDataFrame(rows, "tweet_id bigint, tweet_tokenize array<string>"))
+
+
+def test_common_words_make_few_candidates(spark):
+    """Made-up posts of the same common words, each with rarer words of its own, are hardly ever compared."""
+    pick = random.Random(7)
+    common, rare = [f"c{i}" for i in range(12)], [f"r{i}" for i in range(400)]
+    rows = [(i, pick.sample(common, 7) + pick.sample(rare, 4)) for i in range(2000)]
+    posts = spark.createDataFrame(rows, "tweet_id bigint, tweet_tokenize array<string>")
+    assert candidates(word_sets(posts, 5), 0.8, 5).count() < 1000
+
+
 def test_sets_too_small_for_the_threshold(spark):
     posts = spark.createDataFrame([], "tweet_id bigint, tweet_tokenize array<string>")
     assert near_duplicate_posts(posts).count() == 0
