@@ -17,7 +17,8 @@ from postlens.operators.tags import post_mentions
 from postlens.session import run_dir
 from postlens.sources.runs import remove_own
 
-MAX_BROADCAST_NODES = 1_000_000
+#: Scores are sent to all executors, through the driver, in every round only if they are this few.
+MAX_BROADCAST_NODES = 20_000
 
 
 def mention_links(lines: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -118,43 +119,51 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ``edges`` holds (src, dst, w).  A node without out-edges spreads its
     score evenly over all nodes; scores sum to 1.  Iterates until the total
     absolute change is below ``tol``.
+
+    Nodes without in-edges all have the same score, so a single number stands for
+    them and the rounds only pass over the nodes that something links to.
     """
     spark = edges.sparkSession
     store = _Iterations(spark, "pagerank")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    probs_path = f"{store.base}/edges"
-    edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")) \
-        .write.parquet(probs_path)
-    probs = spark.read.parquet(probs_path)
-    nodes = (edges.select(F.col("src").alias("node"))
-             .unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-             .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    ranks = store.write(nodes)
-    n = ranks.count()
+    ends = edges.select(F.col("src").alias("node"), F.lit(True).alias("has_out"), F.lit(False).alias("linked")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(False).alias("has_out"), F.lit(True).alias("linked")))
+    nodes_path, shares_path, probs_path = (f"{store.base}/{name}" for name in ("nodes", "shares", "edges"))
+    ends.groupBy("node").agg(F.max("has_out").alias("has_out"), F.max("linked").alias("linked")).write.parquet(nodes_path)
+    nodes = spark.read.parquet(nodes_path)
+    n, n_linked, n_dangling = nodes.agg(F.count(F.lit(1)), F.count_if("linked"), F.count_if(~F.col("has_out"))).first()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    ranks = ranks.withColumn("score", F.lit(1.0 / n))
-    dangling = ranks.where(~F.col("has_out")).count() / n
-    small = n <= MAX_BROADCAST_NODES
-    base = (1.0 - damping) / n
+
+    def joined(scores: DataFrame) -> DataFrame:
+        return F.broadcast(scores) if n_linked <= MAX_BROADCAST_NODES else scores.hint("merge")
+
+    edges.join(out_w, "src").join(nodes.select(F.col("node").alias("src"), "linked"), "src").select(
+        "src", "dst", (F.col("w") / F.col("out_weight")).alias("p"), "linked").write.parquet(shares_path)
+    shares = spark.read.parquet(shares_path)
+    shares.where("linked").select("src", "dst", "p").write.parquet(probs_path)
+    probs = spark.read.parquet(probs_path)
+    # What each node gets from those without in-edges, as a multiple of their score.
+    even = shares.where(~F.col("linked")).groupBy(F.col("dst").alias("node")).agg(F.sum("p").alias("even"))
+    ranks = store.write(nodes.where("linked").join(even, "node", "left").select(
+        "node", "has_out", F.coalesce("even", F.lit(0.0)).alias("even"), F.lit(1.0 / n).alias("score")))
+    unlinked, dangling = 1.0 / n, n_dangling / n
     for _ in range(max_iterations):
-        src_scores = ranks.select(F.col("node").alias("src"), F.col("score").alias("s"))
-        if small:
-            src_scores = F.broadcast(src_scores)
-        contrib = (probs.join(src_scores, "src")
+        contrib = (probs.join(joined(ranks.select(F.col("node").alias("src"), F.col("score").alias("s"))), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("s")).alias("c")))
-        new = ranks.join(contrib, "node", "left").select(
-            "node", "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n)))
-            .alias("score"), F.col("score").alias("old"))
-        ranks = store.write(new)
+        before, unlinked = unlinked, (1.0 - damping) / n + damping * dangling / n
+        ranks = store.write(ranks.join(joined(contrib), "node", "left").select(
+            "node", "has_out", "even",
+            (F.lit(unlinked) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("even") * F.lit(before)))
+            .alias("score"), F.col("score").alias("old")))
         stats = ranks.agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
                           F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling")).first()
         dangling = stats.dangling or 0.0
-        if stats.delta < tol:
-            return ranks.select("node", "score")
-    raise RuntimeError(f"scores still change by {stats.delta} after {max_iterations} rounds")
+        delta = stats.delta + (n - n_linked) * abs(unlinked - before)
+        if delta < tol:
+            return ranks.select("node", "score").unionByName(
+                nodes.where(~F.col("linked")).select("node", F.lit(unlinked).alias("score")))
+    raise RuntimeError(f"scores still change by {delta} after {max_iterations} rounds")
 
 
 def mention_rank(lines: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from postlens.operators import graph
 from postlens.operators.graph import connected_components, pagerank
 
 EDGES = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("c", "a"), ("g", "h"),
@@ -56,3 +57,17 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k, v in exp.items():
         assert abs(got[k] - v) < 1e-9
+
+
+def test_rounds_hold_only_linked_nodes(spark, monkeypatch):
+    """Made-up graph of many authors who name a few handles: the authors take no part in
+    the rounds, whether or not scores are broadcast."""
+    edges = [(f"author{i}", f"h{i % 3}", 1.0 + i % 2) for i in range(60)] + [("h0", "h1", 2.0), ("h1", "h0", 1.0)]
+    sizes, write = [], graph._Iterations.write
+    monkeypatch.setattr(graph._Iterations, "write", lambda self, df: sizes.append((out := write(self, df)).count()) or out)
+    exp = brute_pagerank(edges)
+    for most in (graph.MAX_BROADCAST_NODES, 2):
+        monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", most)
+        got = {r.node: r.score for r in pagerank(spark.createDataFrame(edges, "src string, dst string, w double")).collect()}
+        assert set(got) == set(exp) and all(abs(got[k] - v) < 1e-9 for k, v in exp.items())
+    assert set(sizes) == {3}
