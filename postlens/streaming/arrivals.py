@@ -16,9 +16,17 @@ from postlens.schema import RAW_SCHEMA
 from postlens.session import broadcast_if_small
 
 
-def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+#: Every batch has a fixed cost, so files that wait when a stream starts are taken in this many batches at most.
+BACKLOG_BATCHES = 8
+
+
+def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Export lines (declared raw schema) from Parquet files arriving under
-    ``source_dir``, oldest file first, ``files_per_batch`` files per batch."""
+    ``source_dir``, oldest file first, ``files_per_batch`` files per batch; by default
+    as many as it takes to read all files in ``BACKLOG_BATCHES`` batches."""
+    if files_per_batch is None:
+        files = spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(source_dir).inputFiles()
+        files_per_batch = max(1, -(-len(files) // BACKLOG_BATCHES))
     return (spark.readStream.schema(RAW_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")

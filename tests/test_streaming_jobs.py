@@ -9,6 +9,7 @@ import pytest
 
 from postlens.schema import FEEDS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STOP_WORDS_SCHEMA
 from postlens.streaming import jobs
+from postlens.streaming.arrivals import BACKLOG_BATCHES
 
 T0 = dt.datetime(2020, 11, 1, 12, 0)
 
@@ -67,3 +68,18 @@ def test_top_liked_uses_newest_likes(spark, setup):
     source, tables, work = setup
     got = [(r.rank, r.tweet_id, r.likes) for r in jobs.stream_top_liked(spark, source, tables, work, k=2).collect()]
     assert got == [(1, 9, 50), (2, 7, 30)]
+
+
+def test_many_waiting_files_take_few_batches(spark, setup, scratch):
+    """Twenty made-up files, each with a new post and one that came before."""
+    _, tables, work = setup
+    source = os.path.join(scratch, "many")
+    rows = [line(i // 2, i, 1, i) for i in range(-1, 39)]
+    for i in range(20):
+        path = os.path.join(source, f"{i:02}")
+        spark.createDataFrame(rows[2 * i:2 * i + 2], RAW_SCHEMA).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (T0.timestamp() + i, T0.timestamp() + i))
+    got = jobs.stream_dedup_posts(spark, source, tables, work).collect()
+    assert {r.tweet_id: r.line_no for r in got} == {-1: -1} | {i: 2 * i for i in range(20)} and len(got) == 21
+    assert len(os.listdir(os.path.join(work, "posts"))) <= BACKLOG_BATCHES
