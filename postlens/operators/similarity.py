@@ -81,9 +81,8 @@ def near_duplicate_posts(posts: DataFrame, threshold: float = 0.8, min_words: in
     """(tweet_id_a, tweet_id_b, similarity) for every pair of posts with at
     least ``min_words`` distinct words and Jaccard similarity >= ``threshold``.
 
-    Null ids and null words are ignored.  Sets so small that ``threshold`` lets them
-    share no two neighbours raise an error: ``min_words`` must be at least
-    2 / (2 * threshold - 1).
+    Null ids and null words are ignored.  A threshold too low for such small
+    sets raises an error: ``min_words`` must be at least 2 / (2 * threshold - 1).
     """
     t = Fraction(threshold).limit_denominator(1000)
     num, den = t.numerator, t.denominator
