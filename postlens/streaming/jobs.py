@@ -193,11 +193,11 @@ def stream_top_liked(spark: SparkSession, source_dir: str, tables_dir: str, out_
             pool = None
         else:
             prev = rankings.where(F.col("batch_id") == last).select("tweet_id", "likes")
-            changed = df.select("tweet_id", F.col("likes").alias("new_likes"))
-            dropped = prev.join(changed, "tweet_id").where(
-                F.col("new_likes").isNull() | (F.col("new_likes") < F.col("likes")))
-            if dropped.limit(1).count() == 0:
-                kept = prev.join(changed, "tweet_id", "left_anti")
+            # At most k posts are listed, so the batch is searched for them where it lies.
+            listed = F.broadcast(prev.withColumnRenamed("likes", "old_likes"))
+            again = df.join(listed, "tweet_id").select("tweet_id", "likes", "old_likes").collect()
+            if all(r.likes is not None and r.likes >= r.old_likes for r in again):
+                kept = prev.where(~F.col("tweet_id").isin([r.tweet_id for r in again]))
                 pool = kept.unionByName(df.select("tweet_id", "likes"))
             else:
                 pool = None

@@ -20,7 +20,7 @@ from postlens.sources.runs import finished, list_dir, write_once
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
     """Write one micro-batch's rows to the table once, and return them as written."""
-    return df.sparkSession.read.parquet(write_once(df, f"{table_dir}/batch_id={batch_id}"))
+    return df.sparkSession.read.schema(df.schema).parquet(write_once(df, f"{table_dir}/batch_id={batch_id}"))
 
 
 def run_stream(stream: DataFrame, out_dir: str, output_mode: str,
@@ -37,12 +37,15 @@ def run_stream(stream: DataFrame, out_dir: str, output_mode: str,
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str, last_only: bool = False) -> DataFrame:
-    """All batches written so far (empty with ``schema`` when there are none), or the last one."""
+    """The columns of ``schema`` and ``batch_id`` of all batches written so far, or of the last one.
+
+    With the schema given, no job has to open the files to find it."""
     ids = sorted(int(n[9:]) for n in list_dir(spark, table_dir) if n.startswith("batch_id="))
     done = [path for i in ids if (path := finished(spark, f"{table_dir}/batch_id={i}"))]
+    schema += ", batch_id int"
     if not done:
-        return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.option("basePath", table_dir).parquet(*(done[-1:] if last_only else done))
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(*(done[-1:] if last_only else done))
 
 
 def read_current(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from postlens.schema import FEEDS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STOP_WORDS_SCHEMA
 from postlens.streaming import jobs
 from postlens.streaming.arrivals import BACKLOG_BATCHES
+from postlens.streaming.sinks import read_batches, write_batch
 
 T0 = dt.datetime(2020, 11, 1, 12, 0)
 
@@ -83,3 +84,15 @@ def test_many_waiting_files_take_few_batches(spark, setup, scratch):
     got = jobs.stream_dedup_posts(spark, source, tables, work).collect()
     assert {r.tweet_id: r.line_no for r in got} == {-1: -1} | {i: 2 * i for i in range(20)} and len(got) == 21
     assert len(os.listdir(os.path.join(work, "posts"))) <= BACKLOG_BATCHES
+
+
+def test_stored_batches_are_read_without_a_job_for_their_schema(spark, scratch):
+    sc, table = spark.sparkContext, os.path.join(scratch, "table")
+    sc.setJobGroup(table, "write and read a batch")
+    try:
+        write_batch(spark.range(3), table, 0)
+        rows = read_batches(spark, table, "id bigint")
+        assert len(sc.statusTracker().getJobIdsForGroup(table)) == 1
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, rows.collect())) == [(0, 0), (1, 0), (2, 0)]
