@@ -220,8 +220,7 @@ def stream_late_lines(spark: SparkSession, source_dir: str, tables_dir: str, out
     late_dir, main_dir, seen_dir = f"{out_dir}/late", f"{out_dir}/lines", f"{out_dir}/seen"
 
     def on_batch(df: DataFrame, bid: int) -> None:
-        lines = df.select("feed_id", "line_no", "created_at", "collected_at").dropDuplicates(
-            ["feed_id", "line_no"])
+        lines = write_batch(df, main_dir, bid).select("feed_id", "line_no", "created_at", "collected_at")
         earlier = read_batches(spark, seen_dir, "max_created_at timestamp_ntz")
         prior = earlier.where(F.col("batch_id") < bid).agg(F.max("max_created_at")).first()[0]
         # Greatest posting time among this batch's lines collected strictly
@@ -233,9 +232,9 @@ def stream_late_lines(spark: SparkSession, source_dir: str, tables_dir: str, out
         flagged = before.withColumn("threshold", threshold)
         late = flagged.where(F.col("created_at").isNotNull() & F.col("threshold").isNotNull()
                              & (F.col("created_at") < F.col("threshold")))
-        write_batch(late.select("feed_id", "line_no", "created_at", "collected_at", "threshold"),
-                    late_dir, bid)
-        write_batch(df, main_dir, bid)
+        # Copies of a line change no maximum, so only late lines are searched for them.
+        write_batch(late.select("feed_id", "line_no", "created_at", "collected_at", "threshold")
+                    .dropDuplicates(["feed_id", "line_no"]), late_dir, bid)
         write_batch(lines.agg(F.max("created_at").alias("max_created_at")), seen_dir, bid)
 
     run_stream(_stream(spark, source_dir), out_dir, "append", on_batch)

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from postlens.schema import FEEDS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STOP_WORDS_SCHEMA
+from postlens.operators.ordered import max_before
 from postlens.streaming import jobs
 from postlens.streaming.arrivals import BACKLOG_BATCHES
 from postlens.streaming.sinks import read_batches, write_batch
@@ -96,3 +97,18 @@ def test_stored_batches_are_read_without_a_job_for_their_schema(spark, scratch):
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert sorted(map(tuple, rows.collect())) == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_late_lines_are_sought_in_the_stored_batch(spark, setup, monkeypatch):
+    """The arriving files are read once; all further steps read the lines as stored."""
+    source, tables, work = setup
+    read = []
+
+    def noted(df, *columns):
+        read.append([f"{work}/lines/" in f for f in df.inputFiles()])
+        return max_before(df, *columns)
+
+    monkeypatch.setattr(jobs, "max_before", noted)
+    # All posting times are equal, so with a limit of -1 hour every line but the first one collected is late.
+    assert jobs.stream_late_lines(spark, source, tables, work, late_hours=-1).count() == 3504
+    assert len(read) == 2 and all(files and all(files) for files in read)
